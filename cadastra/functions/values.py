@@ -113,10 +113,10 @@ def is_finite(c: Column | str) -> Column:
 
 def release_of(source_file: Column | str) -> Column:
     """Release of a landed file path: its second segment (``dvf/2024-04/75.csv.gz``)."""
-    return F.element_at(F.split(_col(source_file), "/"), 2)
+    return F.try_element_at(F.split(_col(source_file), "/"), F.lit(2))
 
 
 def department_of(source_file: Column | str) -> Column:
     """Department of a landed file path: its last segment without ``.csv.gz``."""
-    last = F.element_at(F.split(_col(source_file), "/"), -1)
+    last = F.try_element_at(F.split(_col(source_file), "/"), F.lit(-1))
     return F.regexp_replace(last, r"\.csv\.gz$", "")
