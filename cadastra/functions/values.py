@@ -27,9 +27,6 @@ NUMBER_PATTERN = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?)\s*$"
 # A calendar date written year-month-day with zero-padded fields.
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
-_DOUBLE_NULL = F.lit(None).cast("double")
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -102,7 +99,7 @@ def unit_price(price: Column | str, area: Column | str) -> Column:
     inf = F.lit(float("inf"))
     by_zero = F.when(p > 0, inf).when(p < 0, -inf)
     q = F.when(a == 0, by_zero).otherwise(p / a)
-    return F.nanvl(q, _DOUBLE_NULL)
+    return F.nanvl(q, F.lit(None).cast("double"))
 
 
 def is_finite(c: Column | str) -> Column:

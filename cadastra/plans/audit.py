@@ -41,13 +41,13 @@ def transaction_counts(bronze: DataFrame) -> DataFrame:
     )
 
 
-def housing_counts(bronze: DataFrame) -> DataFrame:
+def housing_counts(bronze: DataFrame, district: str = H.DISTRICT, dwellings: str = H.DWELLINGS) -> DataFrame:
     """One row: loaded, distinct and final counts of the social housing job."""
-    classes = H.housing_copies(bronze)
+    classes = H.housing_copies(bronze, district, dwellings)
     return classes.agg(
         F.coalesce(F.sum("n_copies"), F.lit(0)).cast("long").alias("loaded"),
         F.count(F.lit(1)).alias("distinct"),
-        F.count_if(H.district_of(numeric_value(H.DISTRICT)).isNotNull()).alias("final"),
+        F.count_if(H.district_of(numeric_value(district)).isNotNull()).alias("final"),
     )
 
 

@@ -44,7 +44,7 @@ def district_of(number: F.Column) -> F.Column:
     return F.when(d.between(LOWEST_DISTRICT, HIGHEST_DISTRICT), d)
 
 
-def housing_copies(bronze: DataFrame) -> DataFrame:
+def housing_copies(bronze: DataFrame, district: str = DISTRICT, dwellings: str = DWELLINGS) -> DataFrame:
     """One row per class of copies over all columns (two numeric columns by value), with ``n_copies``.
 
     Every source column is part of the key, so a wide record travels once
@@ -52,29 +52,33 @@ def housing_copies(bronze: DataFrame) -> DataFrame:
     district text of one member is kept as ``text_arrondissement``.
     """
     rows = normalize_nulls(bronze)
-    tagged = rows.withColumn("__keep_district", quoted(DISTRICT))
-    out = collapse_copies(tagged, rows.columns, HOUSING_NUMERIC, "n_copies", keep=["__keep_district"])
+    tagged = rows.withColumn("__keep_district", quoted(district))
+    out = collapse_copies(tagged, rows.columns, [district, dwellings], "n_copies", keep=["__keep_district"])
     return out.withColumnRenamed("__keep_district", f"text_{DISTRICT}")
 
 
-def kept_records(bronze: DataFrame) -> DataFrame:
+def kept_records(bronze: DataFrame, district: str = DISTRICT, dwellings: str = DWELLINGS) -> DataFrame:
     """Distinct source records in districts 1..20, all columns, with ``Arrondissement`` and ``nb_logmt_total_finance``.
 
     The district test only reads a key column, so it is applied before the
     de-duplication and only Paris-district records are shuffled.
     """
     rows = normalize_nulls(bronze)
-    in_paris = rows.where(district_of(to_number(quoted(DISTRICT))).isNotNull())
-    distinct = collapse_copies(in_paris, rows.columns, HOUSING_NUMERIC, None)
+    in_paris = rows.where(district_of(to_number(quoted(district))).isNotNull())
+    distinct = collapse_copies(in_paris, rows.columns, [district, dwellings], None)
     return distinct.withColumns({
-        "Arrondissement": district_of(numeric_value(DISTRICT)),
-        "nb_logmt_total_finance": integral_value(numeric_value(DWELLINGS), "bigint"),
+        "Arrondissement": district_of(numeric_value(district)),
+        "nb_logmt_total_finance": integral_value(numeric_value(dwellings), "bigint"),
     })
 
 
-def clean_housing_rows(bronze: DataFrame) -> DataFrame:
-    """The social housing silver rows: district and financed dwellings per distinct record."""
-    return kept_records(bronze).select(*SILVER_COLUMNS)
+def clean_housing_rows(bronze: DataFrame, district: str = DISTRICT, dwellings: str = DWELLINGS) -> DataFrame:
+    """The social housing silver rows: district and financed dwellings per distinct record.
+
+    ``district`` and ``dwellings`` name the two used columns (the raw export
+    calls them 'Arrondissement' and 'Nombre total de logements financés').
+    """
+    return kept_records(bronze, district, dwellings).select(*SILVER_COLUMNS)
 
 
 def dedupe_housing_rows(bronze: DataFrame) -> DataFrame:

@@ -37,7 +37,10 @@ CENSUS_COUNTS = [
     "P21_RP_PROP", "P21_RP_LOC", "P21_RP_LOCHLMV", "P21_RP_GRAT",
 ]
 PARIS_DISTRICT_CODE = r"^751(0[1-9]|1[0-9]|20)$"
-_FINITE = is_finite(F.col(PRICE))
+
+
+def _finite() -> F.Column:
+    return is_finite(F.col(PRICE))
 
 
 def typed_census(census: DataFrame) -> DataFrame:
@@ -191,16 +194,16 @@ def approx_median_price_m2_by_district_year(spark: SparkSession, bronze_dir: str
     """Exact priced counts and approximate median price per m² per district and year."""
     rows = T.clean_transaction_rows(read_table(spark, bronze_dir, MUTATIONS))
     return rows.groupBy("Arrondissement", "annee_mutation").agg(
-        F.count_if(_FINITE).alias("n_priced"),
-        F.percentile_approx(F.when(_FINITE, F.col(PRICE)), 0.5, accuracy).alias("approx_median_prix_m2"))
+        F.count_if(_finite()).alias("n_priced"),
+        F.percentile_approx(F.when(_finite(), F.col(PRICE)), 0.5, accuracy).alias("approx_median_prix_m2"))
 
 
 def approx_price_m2_quantiles_by_department(spark: SparkSession, bronze_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 90th percentile of price per m² per department, all years."""
     rows = T.national_transaction_rows(read_table(spark, bronze_dir, MUTATIONS))
     agg = rows.groupBy("code_departement").agg(
-        F.count_if(_FINITE).alias("n_priced"),
-        F.percentile_approx(F.when(_FINITE, F.col(PRICE)), [0.25, 0.5, 0.75, 0.9], accuracy).alias("__q"))
+        F.count_if(_finite()).alias("n_priced"),
+        F.percentile_approx(F.when(_finite(), F.col(PRICE)), [0.25, 0.5, 0.75, 0.9], accuracy).alias("__q"))
     return agg.select("code_departement", "n_priced",
                       *[F.col("__q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q90"])])
 

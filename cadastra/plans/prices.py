@@ -33,7 +33,12 @@ from cadastra.plans.transactions import (
 from cadastra.sources.bronze import MUTATIONS, read_table
 
 PRICE = "prix_m2"
-_FINITE = is_finite(F.col(PRICE))
+
+
+def _finite() -> F.Column:
+    return is_finite(F.col(PRICE))
+
+
 DECILES = [10, 20, 30, 40, 50, 60, 70, 80, 90]
 PREMISES_TYPES = {
     "n_appartement": "Appartement",
@@ -49,13 +54,13 @@ def _silver(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def finite_prices(rows: DataFrame, groups: list[str]) -> DataFrame:
     """The group columns and finite prices of ``rows``."""
-    return rows.where(_FINITE).select(*[quoted(g) for g in groups], PRICE)
+    return rows.where(_finite()).select(*[quoted(g) for g in groups], PRICE)
 
 
 def sales_and_median(rows: DataFrame, groups: list[str]) -> DataFrame:
     """Per group present in ``rows``: n_sales, n_priced and the exact lower median of finite prices."""
     counts = rows.groupBy(*[quoted(g) for g in groups]).agg(
-        F.count(F.lit(1)).alias("n_sales"), F.count_if(_FINITE).alias("n_priced"))
+        F.count(F.lit(1)).alias("n_sales"), F.count_if(_finite()).alias("n_priced"))
     med = select_positions(finite_prices(rows, groups), groups, PRICE,
                            {"median_prix_m2": lower_median_position})
     return null_safe_join(counts, med.drop("n"), groups, "left")
@@ -63,10 +68,10 @@ def sales_and_median(rows: DataFrame, groups: list[str]) -> DataFrame:
 
 def price_stats(rows: DataFrame, groups: list[str]) -> DataFrame:
     """Sales, priced sales, mean, min and max of finite prices per group."""
-    fp = F.when(_FINITE, F.col(PRICE))
+    fp = F.when(_finite(), F.col(PRICE))
     return rows.groupBy(*[quoted(g) for g in groups]).agg(
         F.count(F.lit(1)).alias("n_sales"),
-        F.count_if(_FINITE).alias("n_priced"),
+        F.count_if(_finite()).alias("n_priced"),
         F.avg(fp).alias("mean_prix_m2"),
         F.min(fp).alias("min_prix_m2"),
         F.max(fp).alias("max_prix_m2"),
@@ -153,7 +158,7 @@ def price_trend_by_district(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def top_price_m2_sales_per_district(spark: SparkSession, bronze_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` most expensive sales per m² of each district, ties at the cut included."""
-    rows = _silver(spark, bronze_dir).where(_FINITE)
+    rows = _silver(spark, bronze_dir).where(_finite())
     cut = select_positions(rows.select("Arrondissement", PRICE), ["Arrondissement"], PRICE,
                            {"__cut": lambda n: F.greatest(n - F.lit(top - 1), F.lit(1))})
     cand = rows.join(cut.select("Arrondissement", "__cut"), "Arrondissement").where(F.col(PRICE) >= F.col("__cut"))
@@ -168,7 +173,7 @@ def top_price_m2_sales_per_district(spark: SparkSession, bronze_dir: str, top: i
 def sale_price_percentile_in_district(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Each sale with the share of cheaper sales of its district and year."""
     keys = ["Arrondissement", "annee_mutation"]
-    rows = _silver(spark, bronze_dir).where(_FINITE & F.col("annee_mutation").isNotNull())
+    rows = _silver(spark, bronze_dir).where(_finite() & F.col("annee_mutation").isNotNull())
     ranks = rank_values(rows.select(*keys, PRICE), keys, PRICE)
     pr = F.when(F.col("n") <= 1, F.lit(0.0)).otherwise(F.col("n_below") / (F.col("n") - 1))
     out = rows.join(ranks.select(*keys, PRICE, pr.alias("percent_rank")), keys + [PRICE])
@@ -178,7 +183,7 @@ def sale_price_percentile_in_district(spark: SparkSession, bronze_dir: str) -> D
 
 def price_m2_histogram(spark: SparkSession, bronze_dir: str, band: int = 1000) -> DataFrame:
     """Sales per district and price band of ``band`` euros per m²."""
-    rows = _silver(spark, bronze_dir).where(_FINITE)
+    rows = _silver(spark, bronze_dir).where(_finite())
     start = (F.floor(F.col(PRICE) / F.lit(band)) * F.lit(band)).cast("long")
     return rows.groupBy("Arrondissement", start.alias("band_start")).agg(F.count(F.lit(1)).alias("n_sales"))
 
@@ -186,11 +191,11 @@ def price_m2_histogram(spark: SparkSession, bronze_dir: str, band: int = 1000) -
 def price_m2_rollup_district_year(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Sales and mean price per district and year, with district subtotals and a Paris total."""
     rows = _silver(spark, bronze_dir)
-    fp = F.when(_FINITE, F.col(PRICE))
+    fp = F.when(_finite(), F.col(PRICE))
     agg = rows.rollup("Arrondissement", "annee_mutation").agg(
         F.grouping_id().alias("__gid"),
         F.count(F.lit(1)).alias("n_sales"),
-        F.count_if(_FINITE).alias("n_priced"),
+        F.count_if(_finite()).alias("n_priced"),
         F.avg(fp).alias("mean_prix_m2"),
     )
     level = F.when(F.col("__gid") == 0, 0).when(F.col("__gid") == 1, 1).otherwise(2).cast("int")
@@ -214,7 +219,7 @@ def sales_count_by_district_month(spark: SparkSession, bronze_dir: str) -> DataF
     rows = clean_transaction_detail_rows(read_table(spark, bronze_dir, MUTATIONS))
     return rows.groupBy("Arrondissement", F.trunc("date_mutation", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n_sales"),
-        F.count_if(_FINITE).alias("n_priced"),
+        F.count_if(_finite()).alias("n_priced"),
         F.sum("valeur_fonciere").alias("total_valeur_fonciere"),
     )
 
@@ -226,7 +231,7 @@ def rolling_12m_median_price_m2_by_district(spark: SparkSession, bronze_dir: str
     its month, so each window is an ordinary group for the exact median.
     """
     rows = clean_transaction_detail_rows(read_table(spark, bronze_dir, MUTATIONS)).where(
-        F.col("date_mutation").isNotNull() & _FINITE)
+        F.col("date_mutation").isNotNull() & _finite())
     dated = rows.select("Arrondissement", F.trunc("date_mutation", "month").alias("__m"), PRICE)
     present = dated.select("Arrondissement", F.col("__m").alias("month")).distinct()
     spread = dated.select("Arrondissement", PRICE,

@@ -9,7 +9,6 @@ stop the other.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 
@@ -20,7 +19,7 @@ from cadastra.operators.cleaning import copy_key_names, numeric_value, quoted
 from cadastra.plans import audit as A
 from cadastra.plans import housing as H
 from cadastra.plans import transactions as T
-from cadastra.settings import lake_path
+from cadastra.settings import area_key, lake_path
 from cadastra.sources.bronze import HOUSING, MUTATIONS, read_table
 from cadastra.sources.tables import (
     committed_versions,
@@ -54,11 +53,6 @@ def classify_failure(error: BaseException) -> str:
     return "load_failed" if any(marker in text for marker in LOAD_FAILURES) else "failed"
 
 
-def area_key(bronze_dir: str) -> str:
-    """A short stable name for a bronze area, so state kept for one input never mixes with another's."""
-    return hashlib.sha1(bronze_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-
-
 def silver_root(spark: SparkSession, bronze_dir: str) -> str:
     """The default silver folder for a bronze area."""
     return lake_path(spark, area_key(bronze_dir), "silver")

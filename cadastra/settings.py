@@ -8,6 +8,9 @@ definition.  The library never invents a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
+import urllib.parse
+
 from pyspark.sql import SparkSession
 
 LAKE_ROOT_CONF = "spark.cadastra.lakeRoot"
@@ -26,3 +29,14 @@ def lake_root(spark: SparkSession) -> str:
 
 def lake_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([lake_root(spark), *parts])
+
+
+def area_key(bronze_dir: str) -> str:
+    """A short stable name for a bronze area, so state kept for one input never mixes with another's."""
+    return hashlib.sha1(bronze_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def posix_path(path: str) -> str:
+    """A local or mounted path from a path or ``file:`` URI (for code that uses the file system directly)."""
+    parsed = urllib.parse.urlparse(path)
+    return parsed.path if parsed.scheme == "file" else path

@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, bronze_dir: str, table: str) -> DataFrame:
 
 def read_csv_text(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     sep: str = ",",
     columns: Sequence[str] | None = None,
     multi_line: bool = True,
