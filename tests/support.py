@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -11,10 +12,15 @@ TABLES = ["mutations", "logements_finances", "recensement_logement", "source_man
 
 
 def duck(area: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the bronze tables of ``area`` as views."""
+    """A DuckDB connection with the bronze tables of ``area`` (files or folders of parts) as views."""
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{area}/{t}.parquet'")
+        path = os.path.join(area, f"{t}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
     return con
 
 
