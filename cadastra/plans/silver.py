@@ -21,6 +21,7 @@ from cadastra.plans import housing as H
 from cadastra.plans import transactions as T
 from cadastra.settings import area_key, lake_path
 from cadastra.sources.bronze import HOUSING, MUTATIONS, read_table
+from cadastra.sources.landing import land_sources
 from cadastra.sources.tables import (
     committed_versions,
     read_latest,
@@ -262,3 +263,18 @@ def merge_releases(spark: SparkSession, bronze_dir: str, table: str | None = Non
 def merge_release_into_silver(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Merge the landed releases one after another into silver, never adding a seen row twice."""
     return merge_releases(spark, bronze_dir)
+
+
+def bronze_to_silver_run(spark: SparkSession, bronze_dir: str, bronze_root: str | None = None) -> DataFrame:
+    """Scheduled run: land every enabled source, then refresh both silver tables; one report of both stages.
+
+    The refresh reads the bronze area's tables; sources that failed to land
+    leave the bronze tables as they were, so silver is rebuilt from the last
+    complete landing.
+    """
+    landed = land_sources(spark, bronze_dir, bronze_root)
+    refreshed = refresh_silver_tables(spark, bronze_dir)
+    return landed.select(F.lit("landing").alias("stage"), F.col("source_key").alias("name"), "status",
+                         F.col("n_bytes").alias("n"), "error").unionByName(
+        refreshed.select(F.lit("silver").alias("stage"), F.col("dataset").alias("name"), "status",
+                         F.col("n_rows").alias("n"), "error"))

@@ -28,7 +28,7 @@ def canon(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 6) if math.isfinite(value) else value
+        return float(f"{value:.10g}") if math.isfinite(value) else value
     return value
 
 
