@@ -36,12 +36,14 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# On read, an unquoted empty field is null and a quoted empty field ("") is
+# the empty string; the null marker is a character that text never holds.
 CSV_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "multiLine": "true",
     "mode": "FAILFAST",
 }
