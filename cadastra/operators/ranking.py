@@ -9,7 +9,7 @@ pairs with a map-side aggregate, then cut into value buckets whose bounds
 come from ``percentile_approx`` over the distinct values of the group.  The
 approximate bounds only balance the buckets; positions are computed from
 exact counts, so every result is exact.  Windows run per bucket (or over the
-bucket totals, a few hundred rows per group), never over a whole group.
+bucket totals, a few dozen rows per group), never over a whole group.
 """
 
 from __future__ import annotations
@@ -49,13 +49,14 @@ def value_buckets(
     value: str,
     n_buckets: int = DEFAULT_BUCKETS,
     accuracy: int = DEFAULT_ACCURACY,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Collapse ``values`` to distinct (group, value, count) rows, each tagged with a bucket.
 
-    Returns ``(counts, totals)``:
+    Returns ``(counts, totals, sizes)``:
     - counts: groups, value, ``__cnt``, ``__bucket``
     - totals: groups, ``__bucket``, ``__bc`` (rows in the bucket), ``__off``
       (rows of the group in lower buckets) and ``__n`` (rows of the group).
+    - sizes: groups and ``__n``, one row per group.
     """
     g = list(groups)
     counts = values.groupBy(*[quoted(c) for c in g], quoted(value)).agg(F.count(F.lit(1)).alias("__cnt"))
@@ -72,7 +73,7 @@ def value_buckets(
         F.sum("__cnt").alias("__bc"), F.first("__n").alias("__n"))
     w = Window.partitionBy(*[quoted(c) for c in g]).orderBy("__bucket")
     totals = totals.withColumn("__off", F.sum("__bc").over(w) - F.col("__bc"))
-    return tagged.drop("__n"), totals
+    return tagged.drop("__n"), totals, bounds.drop("__bounds")
 
 
 def rank_values(
@@ -84,7 +85,7 @@ def rank_values(
 ) -> DataFrame:
     """Every distinct value of each group with ``n_below`` (rows strictly smaller), ``n_equal`` and ``n``."""
     g = list(groups)
-    counts, totals = value_buckets(values, g, value, n_buckets, accuracy)
+    counts, totals, _ = value_buckets(values, g, value, n_buckets, accuracy)
     w = Window.partitionBy(*[quoted(c) for c in g], "__bucket").orderBy(quoted(value))
     local = counts.withColumn("__local", F.sum("__cnt").over(w) - F.col("__cnt"))
     ranked = null_safe_join(local, totals.select(*g, "__bucket", "__off", "__n"), g + ["__bucket"])
@@ -113,8 +114,7 @@ def select_positions(
     Only the bucket holding each position is windowed.
     """
     g = list(groups)
-    counts, totals = value_buckets(values, g, value, n_buckets, accuracy)
-    per_group = totals.select(*[quoted(c) for c in g], "__n").distinct()
+    counts, totals, per_group = value_buckets(values, g, value, n_buckets, accuracy)
     targets = per_group.select(
         *[quoted(c) for c in g], "__n",
         F.explode(F.array(*[

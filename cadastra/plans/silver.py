@@ -28,7 +28,14 @@ from cadastra.sources.tables import (
     read_version,
     write_table,
 )
-from cadastra.functions import district_code, integral_value, iso_date, release_of, unit_price
+from cadastra.functions import (
+    district_code,
+    district_suffix_or_null,
+    integral_value,
+    iso_date,
+    release_of,
+    unit_price,
+)
 
 log = logging.getLogger(__name__)
 
@@ -64,21 +71,37 @@ def quarantine_root(spark: SparkSession, bronze_dir: str) -> str:
     return lake_path(spark, area_key(bronze_dir), "quarantine")
 
 
-def check_district_codes(bronze: DataFrame) -> None:
-    """Stop before writing when a kept transaction has no readable district (cheap Paris-only scan)."""
-    bad = A.invalid_codes(bronze).where(F.col("n_fatal") > 0).limit(20).collect()
-    if bad:
-        codes = ", ".join(repr(r["code_commune"]) for r in bad)
-        raise InvalidDistrictCodes(f"commune codes without a two-digit district suffix: {codes}")
-
+def publishable_transactions(bronze: DataFrame) -> tuple[DataFrame, dict, Callable[[dict], None]]:
+    """Silver rows to write, with the metrics and check that refuse the commit on unreadable districts.
 
-def _run(dataset: str, build: Callable[[], DataFrame], target: str, pre: Callable[[], None] | None = None,
-         fmt: str = "csv") -> tuple:
+    The district is read without raising, and the rows whose commune code
+    has no two-digit suffix are counted during the write itself; when any
+    exists the new version is never committed, so silver stays as it was,
+    without a separate validation pass over the input.
+    """
+    detail = T.clean_transaction_detail_rows(bronze, with_district=False)
+    district = district_suffix_or_null(quoted("code_commune"))
+    rows = detail.select(district.alias("Arrondissement"), *T.SILVER_COLUMNS[1:], quoted("code_commune").alias("__code"))
+    bad = F.col("Arrondissement").isNull()
+    metrics = {
+        "bad_rows": F.count_if(bad),
+        "bad_first": F.min(F.when(bad, F.coalesce(F.col("__code"), F.lit("NULL")))),
+        "bad_last": F.max(F.when(bad, F.coalesce(F.col("__code"), F.lit("NULL")))),
+    }
+
+    def check(values: dict) -> None:
+        if values["bad_rows"]:
+            raise InvalidDistrictCodes(
+                f"{values['bad_rows']} kept rows have a commune code without a two-digit district suffix "
+                f"(from {values['bad_first']!r} to {values['bad_last']!r})")
+
+    return rows, metrics, check
+
+
+def _run(dataset: str, build: Callable[[], tuple], target: str, fmt: str = "csv") -> tuple:
     try:
-        df = build()
-        if pre is not None:
-            pre()
-        _, n = write_table(df, target, fmt)
+        df, metrics, check = build()
+        _, n = write_table(df, target, fmt, metrics=metrics, check=check)
         return dataset, "ok", n, None
     except Exception as error:  # every failure becomes a status row; the other dataset still runs
         return dataset, classify_failure(error), None, f"{type(error).__name__}: {str(error)[:2000]}"
@@ -88,17 +111,14 @@ def refresh_silver_tables(spark: SparkSession, bronze_dir: str, root: str | None
     """Rebuild both silver tables from the bronze area; one status row per dataset."""
     root = root or silver_root(spark, bronze_dir)
 
-    def transactions() -> DataFrame:
-        return T.clean_transaction_rows(read_table(spark, bronze_dir, MUTATIONS))
+    def transactions() -> tuple:
+        return publishable_transactions(read_table(spark, bronze_dir, MUTATIONS))
 
-    def check() -> None:
-        check_district_codes(read_table(spark, bronze_dir, MUTATIONS))
-
-    def housing() -> DataFrame:
-        return H.clean_housing_rows(read_table(spark, bronze_dir, HOUSING))
+    def housing() -> tuple:
+        return H.clean_housing_rows(read_table(spark, bronze_dir, HOUSING)), None, None
 
     rows = [
-        _run("transactions", transactions, f"{root}/transactions", check),
+        _run("transactions", transactions, f"{root}/transactions"),
         _run("social_housing", housing, f"{root}/social_housing"),
     ]
     if not all(r[1] == "ok" and r[2] for r in rows):
@@ -141,9 +161,10 @@ def silver_readiness(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Run the transactions job: write the silver CSV and return the rows as written."""
-    bronze = read_table(spark, bronze_dir, MUTATIONS)
-    check_district_codes(bronze)
-    return _written(spark, T.clean_transaction_rows(bronze), f"{silver_root(spark, bronze_dir)}/transactions", T.SILVER_SCHEMA)
+    rows, metrics, check = publishable_transactions(read_table(spark, bronze_dir, MUTATIONS))
+    table = f"{silver_root(spark, bronze_dir)}/transactions"
+    version, _ = write_table(rows, table, metrics=metrics, check=check)
+    return read_version(spark, table, version, T.SILVER_SCHEMA)
 
 
 def clean_social_housing(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
@@ -60,23 +61,32 @@ def _commit(spark: SparkSession, table_dir: str, version: str, n_rows: int | Non
     record.coalesce(1).write.mode("append").json(f"{table_dir.rstrip('/')}/{COMMITS}")
 
 
-def write_table(df: DataFrame, table_dir: str, fmt: str = "csv", version: str | None = None) -> tuple[str, int]:
+def write_table(df: DataFrame, table_dir: str, fmt: str = "csv", version: str | None = None,
+                metrics: dict[str, Column] | None = None,
+                check: Callable[[dict], None] | None = None) -> tuple[str, int]:
     """Write ``df`` as a new version of the table and commit it; returns (version, rows written).
 
-    The row count is observed during the write itself, so the data is not
-    read twice.  If the write fails nothing is committed.
+    The row count, and any extra ``metrics`` (aggregates over ``df``), are
+    observed during the write itself, so the data is not read twice.
+    ``check`` receives the observed values and may raise to refuse the
+    commit: the written version then stays invisible.  If the write fails
+    nothing is committed either.
     """
     spark = df.sparkSession
     version = version or new_version()
     path = f"{table_dir.rstrip('/')}/v={version}"
     obs = Observation(f"rows_{version.replace('-', '_')}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    writer = observed.write.mode("errorifexists")
+    extra = [expr.alias(name) for name, expr in (metrics or {}).items()]
+    observed = df.observe(obs, F.count(F.lit(1)).alias("__rows"), *extra)
+    writer = observed.drop(*[c for c in df.columns if c.startswith("__")]).write.mode("errorifexists")
     if fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
-    n_rows = int(obs.get["n"])
+    values = dict(obs.get)
+    if check is not None:
+        check(values)
+    n_rows = int(values["__rows"])
     _commit(spark, table_dir, version, n_rows, fmt)
     return version, n_rows
 
