@@ -157,7 +157,7 @@ def transactions_rejects_rows_query(spark: SparkSession, bronze_dir: str) -> Dat
     return transaction_reject_rows(read_table(spark, bronze_dir, MUTATIONS))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the result in plain SQL
 
 _TCLASSES = f"""SELECT *, count(*) AS n_copies FROM (SELECT {T._KEYED} FROM ({T.NORMALIZED_TRANSACTIONS_SQL}) s) k
 GROUP BY ALL"""

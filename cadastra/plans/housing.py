@@ -107,10 +107,9 @@ def with_financing_year(records: DataFrame) -> DataFrame:
     return records.withColumn("annee_financement", to_integral(quoted("annee_financement_agrement")))
 
 
-def _dwelling_sums(df: DataFrame, keys: list[str], extra: list | None = None) -> DataFrame:
+def _dwelling_sums(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_records"),
-        *(extra or []),
         F.sum("nb_logmt_total_finance").alias("total_logements"),
     )
 
@@ -177,7 +176,7 @@ def housing_rejects_rows_query(spark: SparkSession, bronze_dir: str) -> DataFram
     return housing_reject_rows(read_table(spark, bronze_dir, HOUSING))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the result in plain SQL
 
 HOUSING_TEXT_COLUMNS = [
     "adresse_programme", "code_postal", "ville", "annee_financement_agrement", "bailleur_social",

@@ -239,7 +239,7 @@ def sample_paris_sales_by_district(spark: SparkSession, bronze_dir: str, fractio
     return T.typed_detail(classes.where(u < F.lit(fraction))).select(*T.SILVER_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the result in plain SQL
 
 _CENSUS_DISTRICT_WHERE = f"regexp_matches(CODGEO, '{PARIS_DISTRICT_CODE}')"
 

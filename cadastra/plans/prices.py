@@ -248,7 +248,7 @@ def price_m2_by_department_year(spark: SparkSession, bronze_dir: str) -> DataFra
     return sales_and_median(rows, ["code_departement", "annee_mutation"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the result in plain SQL
 
 def _median_sql(rows_sql: str, groups: list[str], with_sales: bool = True) -> str:
     g = ", ".join(groups)

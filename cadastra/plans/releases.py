@@ -157,7 +157,7 @@ def silver_refresh_diff(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return refresh_diff(read_table(spark, bronze_dir, MUTATIONS))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the result in plain SQL
 
 _RELEASE = "split_part(_source_file, '/', 2)"
 _DEPARTMENT = "regexp_replace(regexp_extract(_source_file, '[^/]*$'), '\\.csv\\.gz$', '')"

@@ -1,6 +1,6 @@
-"""Text fragments used to write the reference SQL of the jobs.
+"""Text fragments used to state the jobs' results in plain SQL.
 
-The reference SQL states each job's result in plain SQL (DuckDB dialect)
+Each such statement gives a job's result in plain SQL (DuckDB dialect)
 over the bronze tables registered as views under their table names; the
 tests compare the Spark jobs with it.  These helpers spell the value rules
 (missing-value tokens, the number rule, year-month-day dates) once.

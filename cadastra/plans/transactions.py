@@ -188,7 +188,7 @@ def clean_transactions_detail(spark: SparkSession, bronze_dir: str) -> DataFrame
     return clean_transaction_detail_rows(read_table(spark, bronze_dir, MUTATIONS))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the result in plain SQL
 
 _NINE_TOKENS = ",\n       ".join(f"{q.tok(c)} AS {c}" for c in TRANSACTION_COLUMNS)
 _KEYED = ",\n       ".join(

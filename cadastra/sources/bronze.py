@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadastra.operators.cleaning import select_text_columns
 
@@ -78,12 +77,3 @@ def read_table_stream(spark: SparkSession, bronze_dir: str, table: str, max_file
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_glob(path))
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """An empty frame with the schema of ``df``."""
-    return spark.createDataFrame([], df.schema)
-
-
-def lit_null(type_name: str):
-    return F.lit(None).cast(type_name)

@@ -1,0 +1 @@
+"""Structured Streaming versions of the bronze and silver jobs."""

@@ -217,7 +217,7 @@ def stream_rows_per_ingest_hour(spark: SparkSession, bronze_dir: str, max_files_
     return current_rows(spark, f"{folder}/changes", ["window_start", "code_departement"], schema)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the result in plain SQL
 
 STREAM_INGEST_BRONZE_FILES_SQL = ("SELECT " + ", ".join(T.TRANSACTION_COLUMNS)
                                   + ", _source_file, _ingested_at FROM mutations")
