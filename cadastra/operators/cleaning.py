@@ -75,13 +75,14 @@ def collapse_copies(
     """One row per class of copies over ``columns``, numbers compared by value.
 
     The result holds the plain key columns, the two key parts of each numeric
-    column, ``any_value`` of every column in ``keep`` and, when asked, the
+    column, the smallest value of every column in ``keep`` (so that the
+    text kept for a class is the same on every run) and, when asked, the
     number of copies.  It is a hash aggregate with a map-side partial step,
     so a row repeated a billion times is collapsed before the shuffle.
     """
     keyed = with_copy_keys(df, numeric_columns)
     keys = copy_key_names(columns, numeric_columns)
-    aggs = [F.any_value(quoted(c)).alias(c) for c in keep]
+    aggs = [F.min(quoted(c)).alias(c) for c in keep]
     if count_column:
         aggs.append(F.count(F.lit(1)).alias(count_column))
     if not aggs:

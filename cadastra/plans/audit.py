@@ -212,3 +212,15 @@ def _null_profile_sql() -> str:
 
 
 NULL_PROFILE_SQL = _null_profile_sql()
+
+_REJECT_COLUMNS = """code_departement, code_commune, date_mutation, nature_mutation, type_local,
+       n_nombre_lots AS nombre_lots, n_surface_reelle_bati AS surface_reelle_bati,
+       n_valeur_fonciere AS valeur_fonciere, n_nombre_pieces_principales AS nombre_pieces_principales"""
+
+TRANSACTIONS_REJECTS_SQL = f"""WITH c AS ({_TCLASSES})
+SELECT 'duplicate' AS reason, {_REJECT_COLUMNS}
+FROM (SELECT *, unnest(range(n_copies - 1)) AS copy FROM c) d
+UNION ALL
+SELECT CASE WHEN NOT coalesce({_T_SCOPE}, false) THEN 'out_of_scope' ELSE 'missing_price_or_area' END,
+       {_REJECT_COLUMNS}
+FROM c WHERE NOT coalesce({_T_SCOPE}, false) OR NOT ({_T_PRICED})"""

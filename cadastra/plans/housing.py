@@ -201,7 +201,7 @@ WHERE isfinite(n_{DISTRICT}) AND n_{DISTRICT} = floor(n_{DISTRICT}) AND n_{DISTR
 
 CLEAN_SOCIAL_HOUSING_SQL = f"SELECT Arrondissement, nb_logmt_total_finance FROM ({KEPT_HOUSING_SQL}) k"
 
-DEDUPE_HOUSING_SQL = f"""SELECT identifiant_livraison, any_value({DISTRICT}) AS {DISTRICT},
+DEDUPE_HOUSING_SQL = f"""SELECT identifiant_livraison, min({DISTRICT}) AS {DISTRICT},
        n_{DWELLINGS} AS nb_logmt_total_finance, count(*) AS n_copies
 FROM ({KEYED_HOUSING_SQL}) k
 GROUP BY {", ".join(_HKEY)}"""
@@ -224,3 +224,12 @@ FROM ({KEPT_HOUSING_SQL}) k GROUP BY 1"""
 SOCIAL_HOUSING_FINANCING_MIX_BY_DISTRICT_SQL = f"""SELECT Arrondissement, count(*) AS n_records,
        {", ".join(f"CAST(sum({q.integral(q.num(src), 'BIGINT')}) AS BIGINT) AS {name}" for name, src in CATEGORY_COLUMNS.items())}
 FROM ({KEPT_HOUSING_SQL}) k GROUP BY 1"""
+
+HOUSING_REJECTS_SQL = f"""WITH c AS (SELECT identifiant_livraison, min({DISTRICT}) AS {DISTRICT}, n_{DISTRICT} AS nd,
+                  count(*) AS n_copies
+           FROM ({KEYED_HOUSING_SQL}) k GROUP BY {", ".join(_HKEY)})
+SELECT 'duplicate' AS reason, identifiant_livraison, {DISTRICT}
+FROM (SELECT *, unnest(range(n_copies - 1)) AS copy FROM c) d
+UNION ALL
+SELECT 'invalid_district', identifiant_livraison, {DISTRICT} FROM c
+WHERE NOT coalesce(isfinite(nd) AND nd = floor(nd) AND nd BETWEEN 1 AND 20, false)"""

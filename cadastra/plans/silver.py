@@ -299,3 +299,15 @@ def bronze_to_silver_run(spark: SparkSession, bronze_dir: str, bronze_root: str
                          F.col("n_bytes").alias("n"), "error").unionByName(
         refreshed.select(F.lit("silver").alias("stage"), F.col("dataset").alias("name"), "status",
                          F.col("n_rows").alias("n"), "error"))
+
+
+# ---------------------------------------------------------------- the result in plain SQL
+
+REFRESH_SILVER_SQL = f"""SELECT 'transactions' AS dataset, 'ok' AS status, count(*) AS n_rows, CAST(NULL AS VARCHAR) AS error
+FROM ({T.CLEAN_TRANSACTIONS_SQL}) t
+UNION ALL
+SELECT 'social_housing', 'ok', count(*), CAST(NULL AS VARCHAR) FROM ({H.CLEAN_SOCIAL_HOUSING_SQL}) h"""
+
+SILVER_READINESS_SQL = f"""SELECT t.n > 0 AND h.n > 0 AS ready, t.n AS transactions_rows, h.n AS social_housing_rows
+FROM (SELECT count(*) AS n FROM ({T.CLEAN_TRANSACTIONS_SQL}) x) t,
+     (SELECT count(*) AS n FROM ({H.CLEAN_SOCIAL_HOUSING_SQL}) y) h"""

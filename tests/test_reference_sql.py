@@ -40,6 +40,8 @@ JOBS = [
     (releases.bronze_file_inventory, releases.BRONZE_FILE_INVENTORY_SQL),
     (releases.landing_by_release, releases.LANDING_BY_RELEASE_SQL),
     (releases.cross_release_repeats, releases.CROSS_RELEASE_REPEATS_SQL),
+    (silver.transactions_rejects, audit.TRANSACTIONS_REJECTS_SQL),
+    (silver.housing_rejects, housing.HOUSING_REJECTS_SQL),
 ]
 
 # Jobs built on the Paris silver rows: they fail as a whole when a kept row
@@ -67,6 +69,8 @@ PARIS_SILVER_JOBS = [
     (prices.type_local_mix_by_district, prices.TYPE_LOCAL_MIX_BY_DISTRICT_SQL),
     (prices.price_m2_histogram, prices.PRICE_M2_HISTOGRAM_SQL),
     (releases.silver_refresh_diff, releases.SILVER_REFRESH_DIFF_SQL),
+    (silver.refresh_silver, silver.REFRESH_SILVER_SQL),
+    (silver.silver_readiness, silver.SILVER_READINESS_SQL),
 ]
 
 
