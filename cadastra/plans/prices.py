@@ -248,6 +248,23 @@ def price_m2_by_department_year(spark: SparkSession, bronze_dir: str) -> DataFra
     return sales_and_median(rows, ["code_departement", "annee_mutation"])
 
 
+def price_m2_by_district_quarter(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Sales and exact lower median price per m² per district and calendar quarter.
+
+    The quarter is the first day of the quarter of the sale date; sales
+    without a valid date form the group with a null quarter.
+    """
+    rows = clean_transaction_detail_rows(read_table(spark, bronze_dir, MUTATIONS)).withColumn(
+        "quarter", F.trunc("date_mutation", "quarter"))
+    return sales_and_median(rows, ["Arrondissement", "quarter"])
+
+
+def sales_by_premises_type_and_department(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Single-lot sales and exact lower median price per m² per department and premises type, all years."""
+    rows = national_transaction_rows(read_table(spark, bronze_dir, MUTATIONS))
+    return sales_and_median(rows, ["code_departement", "type_local"])
+
+
 # ---------------------------------------------------------------- the result in plain SQL
 
 def _median_sql(rows_sql: str, groups: list[str], with_sales: bool = True) -> str:
@@ -345,3 +362,9 @@ FROM {q.quantile_from(f'''SELECT t.Arrondissement, t.month, s.prix_m2
       JOIN ({_MONTHLY_SQL}) s ON s.Arrondissement = t.Arrondissement
        AND s.m > CAST(t.month - INTERVAL 12 MONTH AS DATE) AND s.m <= t.month''',
       ["Arrondissement", "month"], "prix_m2", {"med": (1, 2)})} r"""
+
+PRICE_M2_BY_DISTRICT_QUARTER_SQL = _median_sql(
+    f"""SELECT *, CAST(date_trunc('quarter', date_mutation) AS DATE) AS quarter
+        FROM ({CLEAN_TRANSACTIONS_DETAIL_SQL}) d""", ["Arrondissement", "quarter"])
+
+SALES_BY_PREMISES_TYPE_AND_DEPARTMENT_SQL = _median_sql(NATIONAL_TRANSACTIONS_SQL, ["code_departement", "type_local"])

@@ -37,6 +37,7 @@ JOBS = [
     (market.transaction_summary, market.TRANSACTION_SUMMARY_SQL),
     (market.repeat_sales_pairs, market.REPEAT_SALES_PAIRS_SQL),
     (prices.price_m2_by_department_year, prices.PRICE_M2_BY_DEPARTMENT_YEAR_SQL),
+    (prices.sales_by_premises_type_and_department, prices.SALES_BY_PREMISES_TYPE_AND_DEPARTMENT_SQL),
     (releases.bronze_file_inventory, releases.BRONZE_FILE_INVENTORY_SQL),
     (releases.landing_by_release, releases.LANDING_BY_RELEASE_SQL),
     (releases.cross_release_repeats, releases.CROSS_RELEASE_REPEATS_SQL),
@@ -68,6 +69,7 @@ PARIS_SILVER_JOBS = [
     (prices.price_m2_rollup_district_year, prices.PRICE_M2_ROLLUP_DISTRICT_YEAR_SQL),
     (prices.type_local_mix_by_district, prices.TYPE_LOCAL_MIX_BY_DISTRICT_SQL),
     (prices.price_m2_histogram, prices.PRICE_M2_HISTOGRAM_SQL),
+    (prices.price_m2_by_district_quarter, prices.PRICE_M2_BY_DISTRICT_QUARTER_SQL),
     (releases.silver_refresh_diff, releases.SILVER_REFRESH_DIFF_SQL),
     (silver.refresh_silver, silver.REFRESH_SILVER_SQL),
     (silver.silver_readiness, silver.SILVER_READINESS_SQL),
