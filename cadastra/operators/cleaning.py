@@ -95,11 +95,6 @@ def numeric_value(column: str) -> Column:
     return F.col(numeric_key_columns(column)[0])
 
 
-def drop_copy_keys(df: DataFrame) -> DataFrame:
-    """Remove the helper key parts added by ``with_copy_keys``."""
-    return df.drop(*[c for c in df.columns if c.startswith("__num_") or c.startswith("__txt_")])
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null (a null year is a group of its own).
 

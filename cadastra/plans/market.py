@@ -8,7 +8,7 @@ which broadcasts it from its measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.functions import (
@@ -25,6 +25,7 @@ from cadastra.operators.cleaning import (
     numeric_value,
     quoted,
 )
+from cadastra.operators.sequence import previous_in_order
 from cadastra.plans import housing as H
 from cadastra.plans import sqltext as q
 from cadastra.plans import transactions as T
@@ -152,19 +153,18 @@ def repeat_sales(bronze: DataFrame) -> DataFrame:
 
 
 def repeat_sales_pairs(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Each sale of a parcel paired with the sale just before it."""
+    """Each sale of a parcel paired with the sale just before it (by date, then transaction id).
+
+    The pairing is skew-safe: a parcel sold very often is spread over many
+    tasks (``cadastra.operators.sequence``).
+    """
     sales = repeat_sales(read_table(spark, bronze_dir, MUTATIONS))
-    w = Window.partitionBy("id_parcelle").orderBy("date", "id_mutation")
-    prev = sales.select(
-        "id_parcelle", "id_mutation", "date", "price",
-        F.lag("id_mutation").over(w).alias("id_mutation_prev"),
-        F.lag("date").over(w).alias("date_prev"),
-        F.lag("price").over(w).alias("price_prev"),
-    ).where(F.col("id_mutation_prev").isNotNull())
-    return prev.select(
-        "id_parcelle", "id_mutation_prev", F.col("id_mutation").alias("id_mutation_next"),
-        "date_prev", F.col("date").alias("date_next"), "price_prev", F.col("price").alias("price_next"),
-        F.datediff("date", "date_prev").cast("int").alias("days_between"))
+    prev = previous_in_order(sales, "id_parcelle", ["date", "id_mutation"], ["price"])
+    return prev.where(F.col("prev_id_mutation").isNotNull()).select(
+        "id_parcelle", F.col("prev_id_mutation").alias("id_mutation_prev"), F.col("id_mutation").alias("id_mutation_next"),
+        F.col("prev_date").alias("date_prev"), F.col("date").alias("date_next"),
+        F.col("prev_price").alias("price_prev"), F.col("price").alias("price_next"),
+        F.datediff("date", "prev_date").cast("int").alias("days_between"))
 
 
 # ---------------------------------------------------------------- approximate reports

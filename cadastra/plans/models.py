@@ -8,7 +8,8 @@
   aggregation, to sufficient statistics per (district, first year, second
   year); the index of each district is then solved iteratively
   (Gauss-Seidel on the normal equations) on those statistics, whose size is
-  bounded by the number of year pairs, not by the number of sales.
+  bounded by the number of year pairs, not by the number of sales.  Sales
+  are paired skew-safely (``cadastra.operators.sequence``).
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.functions import is_finite
+from cadastra.operators.sequence import previous_in_order
 from cadastra.plans import transactions as T
 from cadastra.plans.market import repeat_sales
 from cadastra.sources.bronze import MUTATIONS, read_table
@@ -76,12 +78,12 @@ def pair_statistics(bronze: DataFrame) -> DataFrame:
     """Per (district, first year, second year): number of repeat-sale pairs and sum of log price ratios."""
     sales = repeat_sales(bronze).where(F.col("price") > 0)
     paris = sales.where(F.col("id_parcelle").rlike(r"^751(0[1-9]|1[0-9]|20)"))
-    w = Window.partitionBy("id_parcelle").orderBy("date", "id_mutation")
-    pairs = paris.select(
+    prev = previous_in_order(paris, "id_parcelle", ["date", "id_mutation"], ["price"])
+    pairs = prev.where(F.col("prev_date").isNotNull()).select(
         F.substring("id_parcelle", 4, 2).cast("int").alias("Arrondissement"),
-        F.year(F.lag("date").over(w)).alias("y0"), F.year("date").alias("y1"),
-        F.log(F.col("price") / F.lag("price").over(w)).alias("r"),
-    ).where(F.col("y0").isNotNull() & (F.col("y0") != F.col("y1")))
+        F.year("prev_date").alias("y0"), F.year("date").alias("y1"),
+        F.log(F.col("price") / F.col("prev_price")).alias("r"),
+    ).where(F.col("y0") != F.col("y1"))
     return pairs.groupBy("Arrondissement", "y0", "y1").agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("s"))
 
 
