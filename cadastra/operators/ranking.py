@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.operators.cleaning import null_safe_join, quoted
+from cadastra.operators.pinning import pin
 
 # Number of value buckets per group; bucket bounds are approximate quantiles
 # of the group's distinct values, so a bucket holds about 1/N of them.
@@ -61,10 +62,12 @@ def value_buckets(
     g = list(groups)
     counts = values.groupBy(*[quoted(c) for c in g], quoted(value)).agg(F.count(F.lit(1)).alias("__cnt"))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = counts.groupBy(*[quoted(c) for c in g]).agg(
+    # The sketch depends on row arrival order: pin it so that every use of the
+    # bucket assignment, and every retry after a lost executor, agrees.
+    bounds = pin(counts.groupBy(*[quoted(c) for c in g]).agg(
         F.percentile_approx(quoted(value), probs, accuracy).alias("__bounds"),
         F.sum("__cnt").alias("__n"),
-    )
+    ))
     tagged = null_safe_join(counts, bounds, g)
     for name, expr in _bucket_index(quoted(value), F.col("__bounds"), n_buckets - 1):
         tagged = tagged.withColumn(name, expr)
@@ -126,6 +129,9 @@ def select_positions(
         (F.col("__off") < F.col("__k")) & (F.col("__k") <= F.col("__off") + F.col("__bc")))
     cand = null_safe_join(
         counts, located.select(*g, "__bucket", "__name", "__k", "__off"), g + ["__bucket"])
+    # One exchange by group serves both the window and the pick below; the
+    # rows are only those of the buckets holding a wanted position.
+    cand = cand.repartition(*[quoted(c) for c in g])
     w = Window.partitionBy(*[quoted(c) for c in g], "__name").orderBy(quoted(value))
     cand = cand.withColumn("__upto", F.col("__off") + F.sum("__cnt").over(w))
     hit = cand.where((F.col("__upto") - F.col("__cnt") < F.col("__k")) & (F.col("__k") <= F.col("__upto")))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.operators.cleaning import quoted
+from cadastra.operators.pinning import pin
 
 
 def previous_in_order(df: DataFrame, group: str, order: Sequence[str], carry: Sequence[str],
@@ -35,8 +36,8 @@ def previous_in_order(df: DataFrame, group: str, order: Sequence[str], carry: Se
     keyed = df.where(quoted(group).isNotNull())
     pinned = (keyed.repartitionByRange(n, quoted(group), *[quoted(c) for c in order])
               .sortWithinPartitions(quoted(group), *[quoted(c) for c in order])
-              .withColumn("__part", F.spark_partition_id())
-              .checkpoint())
+              .withColumn("__part", F.spark_partition_id()))
+    pinned = pin(pinned)
     segment = Window.partitionBy("__part", quoted(group)).orderBy(*[quoted(c) for c in order])
     inner = pinned.select("*", *[F.lag(quoted(c)).over(segment).alias(f"prev_{c}") for c in fields],
                           F.row_number().over(segment).alias("__pos"))
