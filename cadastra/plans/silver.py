@@ -263,7 +263,7 @@ def merge_release(spark: SparkSession, bronze: DataFrame, release: str, table: s
     ]
     out = priced.select(*[quoted(k).alias(d) for k, d in zip(MERGE_KEYS, DELTA_KEYS)],
                         F.lit(release).alias("release"), *silver)
-    _, n = write_table(out, table, "parquet")
+    _, n = write_table(out, table, "parquet", commit_empty=False)
     return n
 
 

@@ -63,14 +63,16 @@ def _commit(spark: SparkSession, table_dir: str, version: str, n_rows: int | Non
 
 def write_table(df: DataFrame, table_dir: str, fmt: str = "csv", version: str | None = None,
                 metrics: dict[str, Column] | None = None,
-                check: Callable[[dict], None] | None = None) -> tuple[str, int]:
+                check: Callable[[dict], None] | None = None,
+                commit_empty: bool = True) -> tuple[str, int]:
     """Write ``df`` as a new version of the table and commit it; returns (version, rows written).
 
     The row count, and any extra ``metrics`` (aggregates over ``df``), are
     observed during the write itself, so the data is not read twice.
     ``check`` receives the observed values and may raise to refuse the
     commit: the written version then stays invisible.  If the write fails
-    nothing is committed either.
+    nothing is committed either.  With ``commit_empty`` false, a write of no
+    rows is not committed (for appended deltas, where it would add nothing).
     """
     spark = df.sparkSession
     version = version or new_version()
@@ -87,7 +89,8 @@ def write_table(df: DataFrame, table_dir: str, fmt: str = "csv", version: str |
     if check is not None:
         check(values)
     n_rows = int(values["__rows"])
-    _commit(spark, table_dir, version, n_rows, fmt)
+    if n_rows or commit_empty:
+        _commit(spark, table_dir, version, n_rows, fmt)
     return version, n_rows
 
 
