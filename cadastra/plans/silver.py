@@ -107,15 +107,30 @@ def _run(dataset: str, build: Callable[[], tuple], target: str, fmt: str = "csv"
         return dataset, classify_failure(error), None, f"{type(error).__name__}: {str(error)[:2000]}"
 
 
-def refresh_silver_tables(spark: SparkSession, bronze_dir: str, root: str | None = None) -> DataFrame:
-    """Rebuild both silver tables from the bronze area; one status row per dataset."""
-    root = root or silver_root(spark, bronze_dir)
+def refresh_silver_tables(spark: SparkSession, bronze_dir: str | None, root: str | None = None,
+                          load_transactions: Callable[[], DataFrame] | None = None,
+                          load_housing: Callable[[], DataFrame] | None = None,
+                          housing_columns: tuple[str, str] = (H.DISTRICT, H.DWELLINGS)) -> DataFrame:
+    """Rebuild both silver tables; one status row per dataset.
+
+    By default the inputs are the bronze area's Parquet tables.  Loaders
+    can read landed CSV files instead (``cadastra.sources.bronze.read_csv_text``);
+    ``housing_columns`` then names the district and dwellings columns of the
+    export.  A read error, whether raised by the loader or by the first job
+    reading the files (a truncated gzip), reports ``load_failed``.
+    """
+    if root is None:
+        if bronze_dir is None:
+            raise ValueError("give a silver root when no bronze area is given")
+        root = silver_root(spark, bronze_dir)
+    read_tx = load_transactions or (lambda: read_table(spark, bronze_dir, MUTATIONS))
+    read_ho = load_housing or (lambda: read_table(spark, bronze_dir, HOUSING))
 
     def transactions() -> tuple:
-        return publishable_transactions(read_table(spark, bronze_dir, MUTATIONS))
+        return publishable_transactions(read_tx())
 
     def housing() -> tuple:
-        return H.clean_housing_rows(read_table(spark, bronze_dir, HOUSING)), None, None
+        return H.clean_housing_rows(read_ho(), *housing_columns), None, None
 
     rows = [
         _run("transactions", transactions, f"{root}/transactions"),

@@ -152,3 +152,38 @@ def test_appending_a_copy_changes_only_the_audit(spark, tmp_path):
 def test_result_ignores_partitioning(spark, tmp_path):
     bronze = read_csv_text(spark, landed_transactions(tmp_path), columns=transactions.TRANSACTION_COLUMNS)
     assert_same_bag(transactions.clean_transaction_rows(bronze.repartition(7)), TRANSACTIONS_SILVER)
+
+
+def test_refresh_from_landed_csv_files(spark, tmp_path):
+    from cadastra.plans import silver
+    from cadastra.sources.tables import read_latest
+    tx, ho = landed_transactions(tmp_path), landed_housing(tmp_path, bom=True)
+    root = str(tmp_path / "silver")
+
+    def refresh(tx_path=tx, ho_path=ho):
+        return {r.dataset: r for r in silver.refresh_silver_tables(
+            spark, None, root,
+            load_transactions=lambda: read_csv_text(spark, tx_path, columns=transactions.TRANSACTION_COLUMNS),
+            load_housing=lambda: read_csv_text(spark, ho_path, sep=";"),
+            housing_columns=(EXPORT_DISTRICT, EXPORT_DWELLINGS)).collect()}
+
+    report = refresh()
+    assert (report["transactions"].status, report["transactions"].n_rows) == ("ok", 7)
+    assert (report["social_housing"].status, report["social_housing"].n_rows) == ("ok", 6)
+    # A deliberately truncated gzip file, made up for the test.
+    broken = tmp_path / "broken.csv.gz"
+    broken.write_bytes(gzip.compress(TRANSACTIONS_CSV.encode("utf-8"))[:60])
+    missing_column = tmp_path / "missing" / "export.csv"
+    missing_column.parent.mkdir()
+    missing_column.write_text(HOUSING_CSV.replace(";Arrondissement;", ";Quartier;"), encoding="utf-8")
+    report = refresh(str(broken), str(missing_column))
+    assert report["transactions"].status == "load_failed" and report["social_housing"].status == "load_failed"
+    assert_same_bag(read_latest(spark, f"{root}/transactions", transactions.SILVER_SCHEMA), TRANSACTIONS_SILVER)
+    assert_same_bag(read_latest(spark, f"{root}/social_housing", housing.SILVER_SCHEMA), HOUSING_SILVER)
+
+
+def test_token_replacement_is_idempotent(spark, tmp_path):
+    from cadastra.operators.cleaning import normalize_nulls
+    bronze = read_csv_text(spark, landed_transactions(tmp_path), columns=transactions.TRANSACTION_COLUMNS)
+    once = normalize_nulls(bronze)
+    assert_same_bag(normalize_nulls(once), once.collect())
