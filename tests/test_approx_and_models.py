@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from cadastra.functions import NULL_TOKENS
 from cadastra.plans import market, models, prices, transactions
 from tests.support import duck
 
@@ -115,3 +116,43 @@ def test_percent_rank_laws(spark, small):
         key = (r.Arrondissement, r.annee_mutation)
         cheapest[key] = min(cheapest.get(key, math.inf), r.prix_m2)
     assert all(r.percent_rank == 0.0 for r in rows if r.prix_m2 == cheapest[(r.Arrondissement, r.annee_mutation)])
+
+
+def test_approx_parcels_within_five_percent(spark, data_dir):
+    area = f"{data_dir}/sf0.01"
+    exact = {}
+    rows = spark.read.parquet(f"{area}/mutations.parquet").where("code_departement = '75'").select(
+        "code_commune", "id_parcelle", "date_mutation").collect()
+    for r in rows:
+        code, parcel = r.code_commune, r.id_parcelle
+        if code is None or parcel is None or code in NULL_TOKENS or parcel in NULL_TOKENS \
+                or len(code) < 2 or not code[-2:].isdigit():
+            continue
+        date = "" if r.date_mutation in NULL_TOKENS else (r.date_mutation or "")
+        year = int(date[:4]) if len(date) == 10 and date[4] == "-" and date[:4].isdigit() else None
+        exact.setdefault((int(code[-2:]), year), set()).add(parcel)
+    got = {(r.Arrondissement, r.annee_mutation): r.approx_parcels
+           for r in market.approx_distinct_parcels_by_district(spark, area).collect()}
+    assert set(got) >= {k for k in exact if k[1] is not None}
+    for key, parcels in exact.items():
+        if key in got:
+            assert abs(got[key] - len(parcels)) <= 0.05 * len(parcels) + 1
+
+
+def test_approx_department_quantiles_are_ordered_and_close(spark, small):
+    rows = transactions.national_transaction_rows(spark.read.parquet(f"{small}/mutations.parquet")).collect()
+    values = {}
+    for r in rows:
+        if r.prix_m2 is not None and math.isfinite(r.prix_m2):
+            values.setdefault(r.code_departement, []).append(r.prix_m2)
+    for r in market.approx_price_m2_quantiles_by_department(spark, small).collect():
+        vs = sorted(values.get(r.code_departement, []))
+        assert r.n_priced == len(vs)
+        if not vs:
+            assert r.q50 is None
+            continue
+        assert r.q25 <= r.q50 <= r.q75 <= r.q90
+        for q, v in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75), (0.9, r.q90)):
+            k = math.ceil(q * len(vs))
+            ranks = [i + 1 for i, x in enumerate(vs) if x == v]
+            assert ranks and min(abs(i - k) for i in ranks) <= 0.01 * len(vs) + 1
