@@ -75,7 +75,11 @@ def price_m2_model(spark: SparkSession, bronze_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- repeat-sales index
 
 def pair_statistics(bronze: DataFrame) -> DataFrame:
-    """Per (district, first year, second year): number of repeat-sale pairs and sum of log price ratios."""
+    """Per (district, first year, second year): pairs of successive positive-price sales and sum of log price ratios.
+
+    Sales without a positive price (transfers that state no market price) are
+    left out before pairing, so they never break a pair of market sales.
+    """
     sales = repeat_sales(bronze).where(F.col("price") > 0)
     paris = sales.where(F.col("id_parcelle").rlike(r"^751(0[1-9]|1[0-9]|20)"))
     prev = previous_in_order(paris, "id_parcelle", ["date", "id_mutation"], ["price"])

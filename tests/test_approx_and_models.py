@@ -156,3 +156,20 @@ def test_approx_department_quantiles_are_ordered_and_close(spark, small):
             k = math.ceil(q * len(vs))
             ranks = [i + 1 for i, x in enumerate(vs) if x == v]
             assert ranks and min(abs(i - k) for i in ranks) <= 0.01 * len(vs) + 1
+
+
+def test_pair_statistics_match_the_pairs(spark, data_dir):
+    """Successive sales among those with a positive price, grouped by district and pair of years."""
+    area = f"{data_dir}/sf0.01"
+    positive_pairs = market.REPEAT_SALES_PAIRS_SQL.replace("AND p IS NOT NULL", "AND p > 0")
+    assert positive_pairs != market.REPEAT_SALES_PAIRS_SQL
+    pairs = duck(area).sql(f"""
+        SELECT CAST(substr(id_parcelle, 4, 2) AS INTEGER) AS a, year(date_prev) AS y0, year(date_next) AS y1,
+               count(*) AS n, sum(ln(price_next / price_prev)) AS s
+        FROM ({positive_pairs}) p
+        WHERE regexp_matches(id_parcelle, '^751(0[1-9]|1[0-9]|20)') AND year(date_prev) <> year(date_next)
+        GROUP BY 1, 2, 3""").fetchall()
+    want = {(a, y0, y1): (n, round(s, 9)) for a, y0, y1, n, s in pairs}
+    got = {(r.Arrondissement, r.y0, r.y1): (r.n, round(r.s, 9))
+           for r in models.pair_statistics(spark.read.parquet(f"{area}/mutations.parquet")).collect()}
+    assert got == want

@@ -123,3 +123,27 @@ def test_readiness_null_for_failed_dataset(spark, small, tmp_path, missing):
     row = silver.readiness(spark, copy_area(small, tmp_path / "area", tables=tables)).first()
     assert row.ready is False
     assert (row.transactions_rows if missing == "mutations" else row.social_housing_rows) is None
+
+
+def test_scheduled_run_lands_then_refreshes(spark, small, tmp_path):
+    area = tmp_path / "area"
+    copy_area(small, area, tables=("mutations", "logements_finances"))
+    landed = tmp_path / "remote.csv"
+    landed.write_text("a;b\n1;2\n", encoding="utf-8")
+    spark.createDataFrame(
+        [("local", f"file://{landed}", "csv", "remote.csv", True),
+         ("off", f"file://{landed}", "csv", "off.csv", False),
+         ("escape", f"file://{landed}", "csv", "../x.csv", True)],
+        "source_key STRING, url STRING, format STRING, filename STRING, enabled BOOLEAN",
+    ).write.parquet(str(area / "source_manifest.parquet"))
+    bronze_root = tmp_path / "bronze"
+    report = {(r.stage, r.name): r for r in silver.bronze_to_silver_run(spark, str(area), str(bronze_root)).collect()}
+    assert set(report) == {("landing", "local"), ("landing", "escape"), ("silver", "transactions"),
+                           ("silver", "social_housing")}
+    assert report[("landing", "local")].status == "ok" and (bronze_root / "remote.csv").read_text() == "a;b\n1;2\n"
+    assert report[("landing", "escape")].status == "write_failed"
+    con = duck(str(area))
+    assert report[("silver", "transactions")].n == con.sql(
+        f"SELECT count(*) FROM ({transactions.CLEAN_TRANSACTIONS_SQL}) t").fetchall()[0][0]
+    assert report[("silver", "social_housing")].n == con.sql(
+        f"SELECT count(*) FROM ({housing.CLEAN_SOCIAL_HOUSING_SQL}) t").fetchall()[0][0]
