@@ -31,9 +31,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKEN_SET_SQL = "(" + ", ".join(_sql_text(t) for t in NULL_TOKENS) + ")"
+
+
 def null_tokens(c: Column | str) -> Column:
-    """Text with the missing-value tokens replaced by null; other text unchanged."""
-    c = _col(c)
+    """Text with the missing-value tokens replaced by null; other text unchanged.
+
+    Given a column name, the rule is built as one SQL expression, which is
+    much cheaper to construct than one literal per token.
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN {_TOKEN_SET_SQL} THEN CAST(NULL AS STRING) ELSE {name} END")
     return F.when(c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
@@ -46,9 +59,12 @@ def to_number(c: Column | str) -> Column:
     """Lenient numeric value of a text: a double, or null when not a number.
 
     The pattern guard matters: Spark's own cast also accepts ``12d`` and
-    hexadecimal floats, which are not numbers here.
+    hexadecimal floats, which are not numbers here.  Given a column name,
+    the rule is built as one SQL expression.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} RLIKE {_sql_text(NUMBER_PATTERN)} THEN TRY_CAST({name} AS DOUBLE) END")
     return F.when(is_number(c), c.try_cast("double"))
 
 

@@ -31,7 +31,7 @@ def normalize_nulls(df: DataFrame, columns: Iterable[str] | None = None) -> Data
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     targets = set(columns)
     return df.select(*[
-        null_tokens(quoted(f.name)).alias(f.name) if f.name in targets else quoted(f.name)
+        null_tokens(f.name).alias(f.name) if f.name in targets else quoted(f.name)
         for f in df.schema.fields
     ])
 
@@ -51,8 +51,8 @@ def with_copy_keys(df: DataFrame, numeric_columns: Sequence[str]) -> DataFrame:
     extra = {}
     for c in numeric_columns:
         num, txt = numeric_key_columns(c)
-        extra[num] = to_number(quoted(c))
-        extra[txt] = F.when(to_number(quoted(c)).isNull(), quoted(c))
+        extra[num] = to_number(c)
+        extra[txt] = F.when(to_number(c).isNull(), quoted(c))
     return df.withColumns(extra)
 
 

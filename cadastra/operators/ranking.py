@@ -28,20 +28,20 @@ DEFAULT_BUCKETS = 64
 DEFAULT_ACCURACY = 10_000
 
 
-def _bucket_index(value: Column, bounds: Column, n_bounds: int) -> list[tuple[str, Column]]:
-    """Steps computing how many of the sorted ``bounds`` are <= ``value`` (binary lifting)."""
-    steps = []
-    step = 1
-    while step * 2 <= n_bounds:
-        step *= 2
-    name = "__bucket"
-    steps.append((name, F.lit(0)))
-    while step >= 1:
-        nxt = F.col(name) + F.lit(step)
-        probe = F.try_element_at(bounds, nxt)
-        steps.append((name, F.when((nxt <= F.lit(n_bounds)) & (probe <= value), nxt).otherwise(F.col(name))))
-        step //= 2
-    return steps
+def _bucket_index(value: Column, bounds: Column, n_bounds: int) -> Column:
+    """How many of the sorted ``bounds`` are <= ``value``, as one balanced search-tree expression.
+
+    Each of the about log2(n_bounds) comparisons reads one element of the
+    bounds array at a fixed position, so the expression stays small and runs
+    in generated code.
+    """
+    def node(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        probe = F.element_at(bounds, mid + 1)
+        return F.when(probe <= value, node(mid + 1, hi)).otherwise(node(lo, mid))
+    return node(0, n_bounds)
 
 
 def value_buckets(
@@ -68,10 +68,9 @@ def value_buckets(
         F.percentile_approx(quoted(value), probs, accuracy).alias("__bounds"),
         F.sum("__cnt").alias("__n"),
     ))
-    tagged = null_safe_join(counts, bounds, g)
-    for name, expr in _bucket_index(quoted(value), F.col("__bounds"), n_buckets - 1):
-        tagged = tagged.withColumn(name, expr)
-    tagged = tagged.drop("__bounds")
+    joined = null_safe_join(counts, bounds, g)
+    tagged = joined.select(*[quoted(c) for c in joined.columns if c != "__bounds"],
+                           _bucket_index(quoted(value), F.col("__bounds"), n_buckets - 1).alias("__bucket"))
     totals = tagged.groupBy(*[quoted(c) for c in g], "__bucket").agg(
         F.sum("__cnt").alias("__bc"), F.first("__n").alias("__n"))
     w = Window.partitionBy(*[quoted(c) for c in g]).orderBy("__bucket")

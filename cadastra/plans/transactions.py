@@ -74,7 +74,7 @@ def single_lot_sales(rows: DataFrame, department: str | None = PARIS, nature: st
     text (no token equals the department or nature), so they can run before
     token replacement and reach the scan.
     """
-    cond = (quoted("nature_mutation") == F.lit(nature)) & (to_number(quoted("nombre_lots")) == F.lit(lots))
+    cond = (quoted("nature_mutation") == F.lit(nature)) & (to_number("nombre_lots") == F.lit(lots))
     if department is not None:
         cond = (quoted("code_departement") == F.lit(department)) & cond
     return rows.where(cond)
