@@ -53,29 +53,34 @@ def value_buckets(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Collapse ``values`` to distinct (group, value, count) rows, each tagged with a bucket.
 
+    A null value is kept as one row per group (bucket null): it counts in
+    ``__n_all`` but takes no position.  The tagged table is pinned, so the
+    input is computed once for every use below, and every use (and every
+    retry after a lost executor) sees the same order-dependent bucket
+    bounds.
+
     Returns ``(counts, totals, sizes)``:
-    - counts: groups, value, ``__cnt``, ``__bucket``
-    - totals: groups, ``__bucket``, ``__bc`` (rows in the bucket), ``__off``
-      (rows of the group in lower buckets) and ``__n`` (rows of the group).
-    - sizes: groups and ``__n``, one row per group.
+    - counts: groups, value, ``__cnt``, ``__bucket`` (non-null values only)
+    - totals: groups, ``__bucket``, ``__bc`` (rows in the bucket) and ``__off``
+      (rows of the group in lower buckets)
+    - sizes: groups, ``__n`` (non-null values) and ``__n_all`` (all rows), one row per group.
     """
     g = list(groups)
     counts = values.groupBy(*[quoted(c) for c in g], quoted(value)).agg(F.count(F.lit(1)).alias("__cnt"))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    # The sketch depends on row arrival order: pin it so that every use of the
-    # bucket assignment, and every retry after a lost executor, agrees.
-    bounds = pin(counts.groupBy(*[quoted(c) for c in g]).agg(
-        F.percentile_approx(quoted(value), probs, accuracy).alias("__bounds"),
-        F.sum("__cnt").alias("__n"),
-    ))
+    bounds = counts.groupBy(*[quoted(c) for c in g]).agg(
+        F.percentile_approx(quoted(value), probs, accuracy).alias("__bounds"))
     joined = null_safe_join(counts, bounds, g)
-    tagged = joined.select(*[quoted(c) for c in joined.columns if c != "__bounds"],
-                           _bucket_index(quoted(value), F.col("__bounds"), n_buckets - 1).alias("__bucket"))
-    totals = tagged.groupBy(*[quoted(c) for c in g], "__bucket").agg(
-        F.sum("__cnt").alias("__bc"), F.first("__n").alias("__n"))
+    bucket = F.when(quoted(value).isNotNull(), _bucket_index(quoted(value), F.col("__bounds"), n_buckets - 1))
+    tagged = pin(joined.select(*[quoted(c) for c in g], quoted(value), "__cnt", bucket.alias("__bucket")))
+    sizes = tagged.groupBy(*[quoted(c) for c in g]).agg(
+        F.coalesce(F.sum(F.when(F.col("__bucket").isNotNull(), F.col("__cnt"))), F.lit(0)).alias("__n"),
+        F.sum("__cnt").alias("__n_all"))
+    present = tagged.where(F.col("__bucket").isNotNull())
+    totals = present.groupBy(*[quoted(c) for c in g], "__bucket").agg(F.sum("__cnt").alias("__bc"))
     w = Window.partitionBy(*[quoted(c) for c in g]).orderBy("__bucket")
     totals = totals.withColumn("__off", F.sum("__bc").over(w) - F.col("__bc"))
-    return tagged.drop("__n"), totals, bounds.drop("__bounds")
+    return present, totals, sizes
 
 
 def rank_values(
@@ -87,10 +92,11 @@ def rank_values(
 ) -> DataFrame:
     """Every distinct value of each group with ``n_below`` (rows strictly smaller), ``n_equal`` and ``n``."""
     g = list(groups)
-    counts, totals, _ = value_buckets(values, g, value, n_buckets, accuracy)
+    counts, totals, sizes = value_buckets(values, g, value, n_buckets, accuracy)
     w = Window.partitionBy(*[quoted(c) for c in g], "__bucket").orderBy(quoted(value))
     local = counts.withColumn("__local", F.sum("__cnt").over(w) - F.col("__cnt"))
-    ranked = null_safe_join(local, totals.select(*g, "__bucket", "__off", "__n"), g + ["__bucket"])
+    ranked = null_safe_join(null_safe_join(local, totals.select(*g, "__bucket", "__off"), g + ["__bucket"]),
+                            sizes.select(*g, "__n"), g)
     return ranked.select(
         *[quoted(c) for c in g], quoted(value),
         (F.col("__off") + F.col("__local")).alias("n_below"),
@@ -110,15 +116,16 @@ def select_positions(
     """The value at given 1-based ascending positions of each group.
 
     ``positions`` maps an output column name to a function of the group's
-    row count ``n`` giving the position (e.g. ``lambda n: (n + 1) // 2`` for
-    the lower median).  One row per group with at least one value:
-    groups, ``n`` and one column per position (null when out of range).
+    count ``n`` of non-null values giving the position (e.g. the lower
+    median at ceil(n / 2)).  One row per group present in ``values``:
+    groups, ``n``, ``n_all`` (rows, null values included) and one column per
+    position (null when out of range, so always null when ``n`` is 0).
     Only the bucket holding each position is windowed.
     """
     g = list(groups)
     counts, totals, per_group = value_buckets(values, g, value, n_buckets, accuracy)
     targets = per_group.select(
-        *[quoted(c) for c in g], "__n",
+        *[quoted(c) for c in g], "__n", "__n_all",
         F.explode(F.array(*[
             F.struct(F.lit(name).alias("__name"), fn(F.col("__n")).cast("long").alias("__k"))
             for name, fn in positions.items()
@@ -138,7 +145,8 @@ def select_positions(
         F.max(F.when(F.col("__name") == name, quoted(value))).alias(name) for name in positions
     ])
     out = null_safe_join(per_group, picked, g, "left")
-    return out.select(*[quoted(c) for c in g], F.col("__n").alias("n"), *[quoted(n) for n in positions])
+    return out.select(*[quoted(c) for c in g], F.col("__n").alias("n"), F.col("__n_all").alias("n_all"),
+                      *[quoted(n) for n in positions])
 
 
 def lower_median_position(n: Column) -> Column:

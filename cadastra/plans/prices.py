@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra.functions import is_finite
-from cadastra.operators.cleaning import null_safe_join, quoted
+from cadastra.operators.cleaning import quoted
 from cadastra.operators.ranking import (
     lower_median_position,
     percent_position,
@@ -52,18 +52,20 @@ def _silver(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return clean_transaction_rows(read_table(spark, bronze_dir, MUTATIONS))
 
 
-def finite_prices(rows: DataFrame, groups: list[str]) -> DataFrame:
-    """The group columns and finite prices of ``rows``."""
-    return rows.where(_finite()).select(*[quoted(g) for g in groups], PRICE)
+def priced_values(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """The group columns and the price, null where it is not finite (a sale without a usable price)."""
+    return rows.select(*[quoted(g) for g in groups], F.when(_finite(), F.col(PRICE)).alias(PRICE))
 
 
 def sales_and_median(rows: DataFrame, groups: list[str]) -> DataFrame:
-    """Per group present in ``rows``: n_sales, n_priced and the exact lower median of finite prices."""
-    counts = rows.groupBy(*[quoted(g) for g in groups]).agg(
-        F.count(F.lit(1)).alias("n_sales"), F.count_if(_finite()).alias("n_priced"))
-    med = select_positions(finite_prices(rows, groups), groups, PRICE,
-                           {"median_prix_m2": lower_median_position})
-    return null_safe_join(counts, med.drop("n"), groups, "left")
+    """Per group present in ``rows``: n_sales, n_priced and the exact lower median of finite prices.
+
+    Sales and priced sales are counted from the same collapsed values as the
+    median, so the rows are computed once.
+    """
+    med = select_positions(priced_values(rows, groups), groups, PRICE, {"median_prix_m2": lower_median_position})
+    return med.select(*[quoted(g) for g in groups], F.col("n_all").alias("n_sales"),
+                      F.col("n").alias("n_priced"), "median_prix_m2")
 
 
 def price_stats(rows: DataFrame, groups: list[str]) -> DataFrame:
@@ -105,12 +107,9 @@ def median_price_m2_by_district_year(spark: SparkSession, bronze_dir: str) -> Da
 def price_m2_deciles_by_district(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Deciles of the price per m² per district over all years."""
     rows = _silver(spark, bronze_dir)
-    groups = rows.select("Arrondissement").distinct()
-    dec = select_positions(finite_prices(rows, ["Arrondissement"]), ["Arrondissement"], PRICE,
+    dec = select_positions(priced_values(rows, ["Arrondissement"]), ["Arrondissement"], PRICE,
                            {f"p{k}": percent_position(k) for k in DECILES})
-    out = null_safe_join(groups, dec, ["Arrondissement"], "left")
-    return out.select("Arrondissement", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_priced"),
-                      *[f"p{k}" for k in DECILES])
+    return dec.select("Arrondissement", F.col("n").alias("n_priced"), *[f"p{k}" for k in DECILES])
 
 
 def price_m2_by_district_type_rooms(spark: SparkSession, bronze_dir: str) -> DataFrame:
