@@ -147,3 +147,13 @@ def test_scheduled_run_lands_then_refreshes(spark, small, tmp_path):
         f"SELECT count(*) FROM ({transactions.CLEAN_TRANSACTIONS_SQL}) t").fetchall()[0][0]
     assert report[("silver", "social_housing")].n == con.sql(
         f"SELECT count(*) FROM ({housing.CLEAN_SOCIAL_HOUSING_SQL}) t").fetchall()[0][0]
+
+
+def test_command_line_runs_a_job(spark, small, tmp_path, capsys):
+    from cadastra.__main__ import find_job, main
+    assert find_job("median_price_m2_by_district_year").__name__ == "median_price_m2_by_district_year"
+    out = tmp_path / "out"
+    assert main(["run", "price_m2_by_district_year", "--bronze", small, "--out", str(out)]) == 0
+    con = duck(small)
+    from cadastra.plans import prices
+    assert_same_bag(spark.read.parquet(str(out)), con.sql(prices.PRICE_M2_BY_DISTRICT_YEAR_SQL).fetchall())
