@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -74,25 +75,42 @@ def price_m2_model(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- repeat-sales index
 
-def pair_statistics(bronze: DataFrame) -> DataFrame:
-    """Per (district, first year, second year): pairs of successive positive-price sales and sum of log price ratios.
+def department_of_parcel(parcel: F.Column) -> F.Column:
+    """Department of a cadastral parcel id, from its commune-code prefix (three characters overseas, 97x)."""
+    return F.when(parcel.startswith("97"), F.substring(parcel, 1, 3)).otherwise(F.substring(parcel, 1, 2))
+
+
+def area_pair_statistics(bronze: DataFrame, area: str, area_of: Callable[[F.Column], F.Column],
+                         keep: F.Column | None = None) -> DataFrame:
+    """Per (area, first year, second year): pairs of successive positive-price sales and sum of log price ratios.
 
     Sales without a positive price (transfers that state no market price) are
     left out before pairing, so they never break a pair of market sales.
     """
     sales = repeat_sales(bronze).where(F.col("price") > 0)
-    paris = sales.where(F.col("id_parcelle").rlike(r"^751(0[1-9]|1[0-9]|20)"))
-    prev = previous_in_order(paris, "id_parcelle", ["date", "id_mutation"], ["price"])
+    if keep is not None:
+        sales = sales.where(keep)
+    prev = previous_in_order(sales, "id_parcelle", ["date", "id_mutation"], ["price"])
     pairs = prev.where(F.col("prev_date").isNotNull()).select(
-        F.substring("id_parcelle", 4, 2).cast("int").alias("Arrondissement"),
+        area_of(F.col("id_parcelle")).alias(area),
         F.year("prev_date").alias("y0"), F.year("date").alias("y1"),
         F.log(F.col("price") / F.col("prev_price")).alias("r"),
     ).where(F.col("y0") != F.col("y1"))
-    return pairs.groupBy("Arrondissement", "y0", "y1").agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("s"))
+    return pairs.groupBy(area, "y0", "y1").agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("s"))
+
+
+def pair_statistics(bronze: DataFrame) -> DataFrame:
+    """Repeat-sale pair statistics per Paris district (parcels of communes 75101 to 75120)."""
+    return area_pair_statistics(
+        bronze, "Arrondissement", lambda p: F.substring(p, 4, 2).cast("int"),
+        F.col("id_parcelle").rlike(r"^751(0[1-9]|1[0-9]|20)"))
 
 
 def solve_index(stats: pd.DataFrame, iterations: int = 500, tolerance: float = 1e-12) -> pd.DataFrame:
-    """Gauss-Seidel solution of the repeat-sales normal equations of one district (first year = 100)."""
+    """Gauss-Seidel solution of the repeat-sales normal equations of one area (its first year = 100).
+
+    ``stats`` holds one area column and y0, y1, n, s.
+    """
     years = sorted(set(stats["y0"]).union(stats["y1"]))
     pos = {y: i for i, y in enumerate(years)}
     b = np.zeros(len(years))
@@ -117,21 +135,30 @@ def solve_index(stats: pd.DataFrame, iterations: int = 500, tolerance: float = 1
             b[t] = new
         if change < tolerance:
             break
-    district = int(stats["Arrondissement"].iloc[0])
-    return pd.DataFrame({"Arrondissement": district, "year": years, "price_index": 100.0 * np.exp(b),
+    area = [c for c in stats.columns if c not in ("y0", "y1", "n", "s")][0]
+    return pd.DataFrame({area: stats[area].iloc[0], "year": years, "price_index": 100.0 * np.exp(b),
                          "n_pairs": weight.astype("int64")})
 
 
-def solve_district(stats: pd.DataFrame) -> pd.DataFrame:
-    """The index of one district from its year-pair statistics."""
+def solve_area(stats: pd.DataFrame) -> pd.DataFrame:
+    """The index of one area from its year-pair statistics."""
     return solve_index(stats)
 
 
 def repeat_sales_index(bronze: DataFrame) -> DataFrame:
     """Yearly repeat-sales price index per Paris district (first year of each district = 100)."""
-    return pair_statistics(bronze).groupBy("Arrondissement").applyInPandas(solve_district, INDEX_SCHEMA)
+    return pair_statistics(bronze).groupBy("Arrondissement").applyInPandas(solve_area, INDEX_SCHEMA)
 
 
 def repeat_sales_price_index(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Yearly price index per Paris district from repeat sales of the same parcels."""
     return repeat_sales_index(read_table(spark, bronze_dir, MUTATIONS))
+
+
+DEPARTMENT_INDEX_SCHEMA = "code_departement STRING, year INT, price_index DOUBLE, n_pairs BIGINT"
+
+
+def repeat_sales_index_by_department(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Yearly repeat-sales price index for every department (first year of each department = 100)."""
+    stats = area_pair_statistics(read_table(spark, bronze_dir, MUTATIONS), "code_departement", department_of_parcel)
+    return stats.groupBy("code_departement").applyInPandas(solve_area, DEPARTMENT_INDEX_SCHEMA)

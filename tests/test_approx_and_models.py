@@ -173,3 +173,17 @@ def test_pair_statistics_match_the_pairs(spark, data_dir):
     got = {(r.Arrondissement, r.y0, r.y1): (r.n, round(r.s, 9))
            for r in models.pair_statistics(spark.read.parquet(f"{area}/mutations.parquet")).collect()}
     assert got == want
+
+
+def test_department_index_matches_its_pair_statistics(spark, data_dir):
+    area = f"{data_dir}/sf0.01"
+    index = {(r.code_departement, r.year): (r.price_index, r.n_pairs)
+             for r in models.repeat_sales_index_by_department(spark, area).collect()}
+    stats = models.area_pair_statistics(spark.read.parquet(f"{area}/mutations.parquet"), "code_departement",
+                                        models.department_of_parcel).toPandas()
+    assert {"75", "2A"} & {d for d, _ in index}
+    for dep, group in stats.groupby("code_departement"):
+        solved = models.solve_index(group.reset_index(drop=True))
+        for _, r in solved.iterrows():
+            got = index[(dep, r.year)]
+            assert math.isclose(got[0], r.price_index, rel_tol=1e-9) and got[1] == r.n_pairs
