@@ -61,8 +61,8 @@ def value_buckets(
 
     Returns ``(counts, totals, sizes)``:
     - counts: groups, value, ``__cnt``, ``__bucket`` (non-null values only)
-    - totals: groups, ``__bucket``, ``__bc`` (rows in the bucket) and ``__off``
-      (rows of the group in lower buckets)
+    - totals: groups, ``__bucket``, ``__bc`` (rows in the bucket), ``__off``
+      (rows of the group in lower buckets) and ``__n`` (non-null values of the group)
     - sizes: groups, ``__n`` (non-null values) and ``__n_all`` (all rows), one row per group.
     """
     g = list(groups)
@@ -73,14 +73,23 @@ def value_buckets(
     joined = null_safe_join(counts, bounds, g)
     bucket = F.when(quoted(value).isNotNull(), _bucket_index(quoted(value), F.col("__bounds"), n_buckets - 1))
     tagged = pin(joined.select(*[quoted(c) for c in g], quoted(value), "__cnt", bucket.alias("__bucket")))
-    sizes = tagged.groupBy(*[quoted(c) for c in g]).agg(
-        F.coalesce(F.sum(F.when(F.col("__bucket").isNotNull(), F.col("__cnt"))), F.lit(0)).alias("__n"),
-        F.sum("__cnt").alias("__n_all"))
+    # One aggregate per (group, bucket), null bucket included, then one window
+    # per group gives the offsets, the group sizes and one row per group.
+    totals = tagged.groupBy(*[quoted(c) for c in g], "__bucket").agg(F.sum("__cnt").alias("__bc"))
+    present_bc = F.when(F.col("__bucket").isNotNull(), F.col("__bc")).otherwise(F.lit(0))
+    ordered = Window.partitionBy(*[quoted(c) for c in g]).orderBy(F.col("__bucket").asc_nulls_first())
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = totals.select(
+        "*",
+        (F.sum(present_bc).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         - present_bc).alias("__off"),
+        F.sum(present_bc).over(whole).alias("__n"),
+        F.sum("__bc").over(whole).alias("__n_all"),
+        F.row_number().over(ordered).alias("__rn"),
+    )
+    sizes = totals.where(F.col("__rn") == 1).select(*[quoted(c) for c in g], "__n", "__n_all")
     present = tagged.where(F.col("__bucket").isNotNull())
-    totals = present.groupBy(*[quoted(c) for c in g], "__bucket").agg(F.sum("__cnt").alias("__bc"))
-    w = Window.partitionBy(*[quoted(c) for c in g]).orderBy("__bucket")
-    totals = totals.withColumn("__off", F.sum("__bc").over(w) - F.col("__bc"))
-    return present, totals, sizes
+    return present, totals.where(F.col("__bucket").isNotNull()).drop("__rn", "__n_all"), sizes
 
 
 def rank_values(
@@ -92,11 +101,10 @@ def rank_values(
 ) -> DataFrame:
     """Every distinct value of each group with ``n_below`` (rows strictly smaller), ``n_equal`` and ``n``."""
     g = list(groups)
-    counts, totals, sizes = value_buckets(values, g, value, n_buckets, accuracy)
+    counts, totals, _ = value_buckets(values, g, value, n_buckets, accuracy)
     w = Window.partitionBy(*[quoted(c) for c in g], "__bucket").orderBy(quoted(value))
     local = counts.withColumn("__local", F.sum("__cnt").over(w) - F.col("__cnt"))
-    ranked = null_safe_join(null_safe_join(local, totals.select(*g, "__bucket", "__off"), g + ["__bucket"]),
-                            sizes.select(*g, "__n"), g)
+    ranked = null_safe_join(local, totals.select(*g, "__bucket", "__off", "__n"), g + ["__bucket"])
     return ranked.select(
         *[quoted(c) for c in g], quoted(value),
         (F.col("__off") + F.col("__local")).alias("n_below"),
@@ -124,14 +132,13 @@ def select_positions(
     """
     g = list(groups)
     counts, totals, per_group = value_buckets(values, g, value, n_buckets, accuracy)
-    targets = per_group.select(
-        *[quoted(c) for c in g], "__n", "__n_all",
+    located = totals.select(
+        *[quoted(c) for c in g], "__bucket", "__bc", "__off",
         F.explode(F.array(*[
             F.struct(F.lit(name).alias("__name"), fn(F.col("__n")).cast("long").alias("__k"))
             for name, fn in positions.items()
         ])).alias("__t"),
-    ).select(*[quoted(c) for c in g], "__n", "__t.__name", "__t.__k")
-    located = null_safe_join(targets, totals.select(*g, "__bucket", "__bc", "__off"), g).where(
+    ).select(*[quoted(c) for c in g], "__bucket", "__bc", "__off", "__t.__name", "__t.__k").where(
         (F.col("__off") < F.col("__k")) & (F.col("__k") <= F.col("__off") + F.col("__bc")))
     cand = null_safe_join(
         counts, located.select(*g, "__bucket", "__name", "__k", "__off"), g + ["__bucket"])
