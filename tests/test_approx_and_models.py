@@ -72,6 +72,14 @@ def test_sample_is_a_stable_sub_bag(spark, data_dir):
     assert all(full.get(k, 0) >= v for k, v in kept.items())
     n = sum(full.values())
     assert abs(len(one) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
+    per_district, kept_per_district = {}, {}
+    for r in transactions.clean_transactions_rows_query(spark, area).collect():
+        per_district[r.Arrondissement] = per_district.get(r.Arrondissement, 0) + 1
+    for r in one:
+        kept_per_district[r.Arrondissement] = kept_per_district.get(r.Arrondissement, 0) + 1
+    for district, count in per_district.items():
+        kept = kept_per_district.get(district, 0)
+        assert abs(kept - 0.01 * count) <= 4 * math.sqrt(count * 0.01 * 0.99) + 1
 
 
 def test_repeat_sales_solver_matches_least_squares():

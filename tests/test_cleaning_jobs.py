@@ -187,3 +187,10 @@ def test_token_replacement_is_idempotent(spark, tmp_path):
     bronze = read_csv_text(spark, landed_transactions(tmp_path), columns=transactions.TRANSACTION_COLUMNS)
     once = normalize_nulls(bronze)
     assert_same_bag(normalize_nulls(once), once.collect())
+
+
+def test_stream_paths():
+    from cadastra.sources.bronze import stream_glob
+    assert stream_glob("/lake/bronze/mutations.parquet") == "/lake/bronze/mutations.parque[t]"
+    assert stream_glob("/lake/bronze/landed") == "/lake/bronze/landed"
+    assert stream_glob("/lake/bronze/*.parquet") == "/lake/bronze/*.parquet"
