@@ -44,3 +44,14 @@ def test_stream_in_batches_with_restart(spark, arriving_area, job, sql):
     job(spark, area, max_files_per_trigger=1)
     result = job(spark, area, max_files_per_trigger=1)
     assert_matches_sql(result, duck(area), sql)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (jobs.stream_clean_social_housing, housing.CLEAN_SOCIAL_HOUSING_SQL),
+    (jobs.stream_dedupe_transactions, transactions.DEDUPE_TRANSACTIONS_SQL),
+    (jobs.stream_ingest_bronze_files, jobs.STREAM_INGEST_BRONZE_FILES_SQL),
+    (jobs.stream_rows_per_ingest_hour, jobs.STREAM_ROWS_PER_INGEST_HOUR_SQL),
+], ids=lambda v: getattr(v, "__name__", "sql"))
+def test_stream_on_dirty_tables(spark, data_dir, job, sql):
+    area = f"{data_dir}/odd"
+    assert_matches_sql(job(spark, area), duck(area), sql)
