@@ -12,21 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadastra.functions import (
-    department_of,
-    district_code,
-    integral_value,
-    iso_date,
-    release_of,
-    unit_price,
-)
-from cadastra.operators.cleaning import (
-    copy_key_names,
-    normalize_nulls,
-    numeric_value,
-    quoted,
-    with_copy_keys,
-)
+from cadastra.functions import department_of, iso_date, release_of
+from cadastra.operators.cleaning import copy_key_names, normalize_nulls, quoted, with_copy_keys
 from cadastra.plans import sqltext as q
 from cadastra.plans import transactions as T
 from cadastra.sources.bronze import MUTATIONS, read_table
@@ -115,15 +102,8 @@ def refresh_diff(bronze: DataFrame) -> DataFrame:
     keyed = with_copy_keys(rows, T.TRANSACTION_NUMERIC)
     keys = copy_key_names(T.TRANSACTION_COLUMNS, T.TRANSACTION_NUMERIC)
     flagged = keyed.groupBy(*[quoted(k) for k in keys]).agg(F.max("__in_old").alias("__in_old"))
-    price, area = numeric_value("valeur_fonciere"), numeric_value("surface_reelle_bati")
-    priced = flagged.where(price.isNotNull() & area.isNotNull())
-    silver = [
-        district_code(quoted("code_commune")).alias("Arrondissement"),
-        F.year(iso_date(quoted("date_mutation"))).alias("annee_mutation"),
-        unit_price(price, area).alias("prix_m2"),
-        quoted("type_local"),
-        integral_value(numeric_value("nombre_pieces_principales")).alias("nombre_pieces_principales"),
-    ]
+    priced = T.priced_classes(flagged)
+    silver = T.silver_columns()
     per_row = priced.select(*silver, "__in_old").groupBy(*T.SILVER_COLUMNS).agg(
         F.count_if("__in_old").alias("__old"), F.count(F.lit(1)).alias("__new"))
     per_group = per_row.groupBy("Arrondissement", "annee_mutation").agg(

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.operators.cleaning import copy_key_names, numeric_value, quoted
+from cadastra.operators.cleaning import copy_key_names, quoted
 from cadastra.plans import audit as A
 from cadastra.plans import housing as H
 from cadastra.plans import transactions as T
@@ -28,14 +28,7 @@ from cadastra.sources.tables import (
     read_version,
     write_table,
 )
-from cadastra.functions import (
-    district_code,
-    district_suffix_or_null,
-    integral_value,
-    iso_date,
-    release_of,
-    unit_price,
-)
+from cadastra.functions import district_suffix_or_null, release_of
 
 log = logging.getLogger(__name__)
 
@@ -267,15 +260,8 @@ def merge_release(spark: SparkSession, bronze: DataFrame, release: str, table: s
         seen_keys = seen.select(*[quoted(d).alias(f"__seen{i}") for i, d in enumerate(DELTA_KEYS)])
         cond = [quoted(k).eqNullSafe(F.col(f"__seen{i}")) for i, k in enumerate(MERGE_KEYS)]
         classes = classes.join(seen_keys, cond, "left_anti")
-    price, area = numeric_value("valeur_fonciere"), numeric_value("surface_reelle_bati")
-    priced = classes.where(price.isNotNull() & area.isNotNull())
-    silver = [
-        district_code(quoted("code_commune")).alias("Arrondissement"),
-        F.year(iso_date(quoted("date_mutation"))).alias("annee_mutation"),
-        unit_price(price, area).alias("prix_m2"),
-        quoted("type_local"),
-        integral_value(numeric_value("nombre_pieces_principales")).alias("nombre_pieces_principales"),
-    ]
+    priced = T.priced_classes(classes)
+    silver = T.silver_columns()
     out = priced.select(*[quoted(k).alias(d) for k, d in zip(MERGE_KEYS, DELTA_KEYS)],
                         F.lit(release).alias("release"), *silver)
     _, n = write_table(out, table, "parquet", commit_empty=False)

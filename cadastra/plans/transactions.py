@@ -88,7 +88,7 @@ def collapsed_transactions(rows: DataFrame, count_column: str | None = "n_copies
 def typed_detail(collapsed: DataFrame, with_district: bool = True) -> DataFrame:
     """Typed silver detail of collapsed, in-scope rows; rows without numeric price or area dropped."""
     price, area = numeric_value("valeur_fonciere"), numeric_value("surface_reelle_bati")
-    kept = collapsed.where(price.isNotNull() & area.isNotNull())
+    kept = priced_classes(collapsed)
     date = iso_date(quoted("date_mutation"))
     cols = [
         quoted("code_departement"), quoted("code_commune"),
@@ -104,6 +104,24 @@ def typed_detail(collapsed: DataFrame, with_district: bool = True) -> DataFrame:
     return kept.select(*cols)
 
 
+def priced_classes(collapsed: DataFrame) -> DataFrame:
+    """Collapsed in-scope classes that have a numeric price and area (the ones that become silver rows)."""
+    return collapsed.where(numeric_value("valeur_fonciere").isNotNull()
+                           & numeric_value("surface_reelle_bati").isNotNull())
+
+
+def silver_columns() -> list:
+    """The five silver columns computed from the key parts of collapsed classes."""
+    price, area = numeric_value("valeur_fonciere"), numeric_value("surface_reelle_bati")
+    return [
+        district_code(quoted("code_commune")).alias("Arrondissement"),
+        F.year(iso_date(quoted("date_mutation"))).alias("annee_mutation"),
+        unit_price(price, area).alias("prix_m2"),
+        quoted("type_local"),
+        integral_value(numeric_value("nombre_pieces_principales")).alias("nombre_pieces_principales"),
+    ]
+
+
 def clean_transaction_detail_rows(bronze: DataFrame, department: str | None = PARIS, with_district: bool = True) -> DataFrame:
     """The full typed rows behind the transactions silver table (twelve columns)."""
     scoped = single_lot_sales(transaction_text(bronze), department)

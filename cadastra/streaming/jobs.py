@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.functions import district_code, integral_value, is_finite, iso_date, to_number, unit_price
+from cadastra.functions import integral_value, is_finite, to_number
 from cadastra.operators.cleaning import (
     copy_key_names,
     normalize_nulls,
@@ -73,15 +73,7 @@ def streamed_silver(stream: DataFrame) -> DataFrame:
     scoped = T.single_lot_sales(T.transaction_text(stream))
     keyed = with_copy_keys(normalize_nulls(scoped, T.TRANSACTION_COLUMNS), T.TRANSACTION_NUMERIC)
     firsts = keyed.dropDuplicates(TX_KEYS)
-    price, area = numeric_value("valeur_fonciere"), numeric_value("surface_reelle_bati")
-    priced = firsts.where(price.isNotNull() & area.isNotNull())
-    return priced.select(
-        district_code(quoted("code_commune")).alias("Arrondissement"),
-        F.year(iso_date(quoted("date_mutation"))).alias("annee_mutation"),
-        unit_price(price, area).alias("prix_m2"),
-        quoted("type_local"),
-        integral_value(numeric_value("nombre_pieces_principales")).alias("nombre_pieces_principales"),
-    )
+    return T.priced_classes(firsts).select(*T.silver_columns())
 
 
 def streamed_housing_silver(stream: DataFrame) -> DataFrame:
