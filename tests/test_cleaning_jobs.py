@@ -194,3 +194,24 @@ def test_stream_paths():
     assert stream_glob("/lake/bronze/mutations.parquet") == "/lake/bronze/mutations.parque[t]"
     assert stream_glob("/lake/bronze/landed") == "/lake/bronze/landed"
     assert stream_glob("/lake/bronze/*.parquet") == "/lake/bronze/*.parquet"
+
+
+def test_deduplication_is_idempotent(spark, data_dir):
+    """Collapsing the classes again, their text rebuilt from both key parts, finds no further copies."""
+    from pyspark.sql import functions as F
+    from cadastra.operators.cleaning import numeric_key_columns
+    area = f"{data_dir}/odd"
+    once = transactions.collapsed_transactions(transactions.null_normalized(
+        spark.read.parquet(f"{area}/mutations.parquet")))
+    rebuilt = once.select(*[F.col(c) for c in transactions.TRANSACTION_TEXT], *[
+        F.coalesce(F.col(numeric_key_columns(c)[1]), F.col(numeric_key_columns(c)[0]).cast("string")).alias(c)
+        for c in transactions.TRANSACTION_NUMERIC])
+    twice = transactions.collapsed_transactions(rebuilt)
+    assert twice.where("n_copies > 1").count() == 0
+    assert twice.count() == once.count()
+
+
+def test_housing_districts_lie_in_paris(spark, data_dir):
+    rows = housing.clean_social_housing_rows_query(spark, f"{data_dir}/odd")
+    assert rows.where("Arrondissement IS NULL OR Arrondissement < 1 OR Arrondissement > 20").count() == 0
+    assert rows.count() > 0
