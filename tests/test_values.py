@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cadastra.functions import (
     NULL_TOKENS,
+    NUMBER_PATTERN,
     district_code,
     integral_value,
     is_finite,
@@ -78,3 +81,17 @@ def test_is_finite_and_integral_value(spark):
     df = spark.createDataFrame([(1.0,), (math.inf,), (None,), (2.5,)], "x double")
     got = df.select(is_finite("x").alias("f"), integral_value(F.col("x")).alias("i")).collect()
     assert [(r.f, r.i) for r in got] == [(True, 1), (False, None), (False, None), (True, None)]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789+-.eEinfINFtyd x", min_size=0, max_size=8), min_size=20, max_size=60))
+def test_number_rule_matches_a_python_reading(spark, texts):
+    import re
+
+    def python_number(text):
+        if not re.fullmatch(NUMBER_PATTERN.replace("(?i)", ""), text, flags=re.IGNORECASE | re.ASCII):
+            return None
+        return float(text.strip(" "))
+
+    got = [r.x for r in one_column(spark, texts).select(to_number("v").alias("x")).collect()]
+    assert got == [python_number(t) for t in texts]
