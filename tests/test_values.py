@@ -95,3 +95,19 @@ def test_number_rule_matches_a_python_reading(spark, texts):
 
     got = [r.x for r in one_column(spark, texts).select(to_number("v").alias("x")).collect()]
     assert got == [python_number(t) for t in texts]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(1890, 2110), st.integers(0, 13), st.integers(0, 32)), min_size=30, max_size=80))
+def test_iso_dates_match_the_calendar(spark, parts):
+    import datetime as dt
+
+    def python_date(y, m, d):
+        try:
+            return dt.date(y, m, d)
+        except ValueError:
+            return None
+
+    texts = [f"{y:04d}-{m:02d}-{d:02d}" for y, m, d in parts]
+    got = [r.d for r in one_column(spark, texts).select(iso_date("v").alias("d")).collect()]
+    assert got == [python_date(*p) for p in parts]
