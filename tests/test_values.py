@@ -111,3 +111,17 @@ def test_iso_dates_match_the_calendar(spark, parts):
     texts = [f"{y:04d}-{m:02d}-{d:02d}" for y, m, d in parts]
     got = [r.d for r in one_column(spark, texts).select(iso_date("v").alias("d")).collect()]
     assert got == [python_date(*p) for p in parts]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([0.0, -0.0, 1.0, -3.5, 250000.0, math.inf, -math.inf]),
+                          st.sampled_from([0.0, 2.0, 45.5, -1.0, math.inf])), min_size=10, max_size=40))
+def test_unit_price_matches_python(spark, pairs):
+    def python_ratio(p, a):
+        if a == 0:
+            return math.inf if p > 0 else (-math.inf if p < 0 else None)
+        q = p / a
+        return None if math.isnan(q) else q
+
+    df = spark.createDataFrame(pairs, "p double, a double").select(unit_price("p", "a").alias("q"))
+    assert [r.q for r in df.collect()] == [python_ratio(p, a) for p, a in pairs]
