@@ -228,6 +228,22 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     return _texts(docs).mapInArrow(digest, "doc_id BIGINT, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING")
 
 
+def encode_and_restore(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Training rows: doc_id, n_tokens, ids, and the text that the ids decode to (empty for a null text)."""
+    shared = _shared_vocabulary(ranks_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared.value)
+        for batch in batches:
+            for part in small_batches(batch):
+                ids = [codec.encode(t.as_py() or "") for t in part["text"]]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32())),
+                     pa.array([codec.decode(i).decode("utf-8") for i in ids], pa.string())], ["doc_id", "n_tokens", "ids", "text"])
+
+    return _texts(docs).mapInArrow(run, "doc_id BIGINT, n_tokens BIGINT, ids ARRAY<INT>, text STRING")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 

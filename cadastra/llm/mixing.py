@@ -100,6 +100,19 @@ def mix_sources(docs: DataFrame, seed: int = 7, cycle: tuple[float, ...] = CYCLE
                          (F.col("epochs") * F.col("size") + sampled).cast("long").alias("taken"))
 
 
+def repeat_by_mixture(docs: DataFrame, seed: int = 7, cycle: tuple[float, ...] = CYCLE, most_epochs: float = MOST_EPOCHS) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as it is taken, whole; all columns stay.
+
+    The document that crosses the budget of its source is taken whole if at
+    least half of it fits.  Rows that share an id are taken equally often.
+    """
+    mixed = mix_sources(docs, seed, cycle, most_epochs)
+    copies = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.greatest(F.col("size"), F.lit(1)) + 0.5)).otherwise(F.lit(0)).cast("int")
+    taken = mixed.select(F.col("doc_id").alias("taken_id"), copies.alias("copies")).groupBy("taken_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    joined = docs.alias("docs").join(taken.alias("taken"), F.col("docs.doc_id").eqNullSafe(F.col("taken.taken_id")))
+    return joined.select("docs.*", F.explode(F.sequence(F.lit(1), F.col("taken.copies"))).alias("__copy")).drop("__copy")
+
+
 def mixture_report(spark: SparkSession, area: str) -> DataFrame:
     """Words that the mix takes of every document, with the size and target of its source."""
     return mix_sources(read_documents(spark, area)).select("doc_id", "size", "source_size", "target", "taken")

@@ -140,7 +140,22 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     and a null text counts as empty and fails.  Only doc_id, text, lang and
     source are read; other columns may have any name.
     """
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+    return _judged(docs).drop("mark")
+
+
+def row_mark() -> Column:
+    """A hash that tells the rows of a documents table apart; repeated rows share it, and so does their verdict."""
+    return F.xxhash64("doc_id", "text", F.lit("lang"), "lang", F.lit("source"), "source")
+
+
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows that the quality rules reject; all columns stay."""
+    rejected = _judged(docs).where(~F.col("kept")).select(F.col("mark").alias("rejected")).distinct()
+    return docs.join(rejected, row_mark() == F.col("rejected"), "left_anti")
+
+
+def _judged(docs: DataFrame) -> DataFrame:
+    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row_mark().alias("mark"),
                          F.xxhash64(F.lit("language"), "lang").alias("pool"), F.xxhash64("lang", F.lit("source"), "source").alias("kind"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     stats = pin(text_statistics(chosen).drop("text").withColumn("base_failed", failed).withColumns(transformed()))
@@ -150,7 +165,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     grouped = grouped.withColumn("members", F.sum("n").over(Window.partitionBy("group"))).where(F.col("members") >= LEAST_GROUP)
     groups = pin(grouped.select(F.col("pool").alias("of_pool"), F.col("kind").alias("of_kind"), "group"))
     placed = stats.join(groups, (F.col("pool") == F.col("of_pool")) & (F.col("kind") == F.col("of_kind")) & ~F.col("base_failed"), "left")
-    shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "mark"]
     measured = robust_distances(placed.where("group IS NOT NULL").select(*shown, "group", *FEATURES))
     rest = placed.where("group IS NULL").withColumn("distance", F.lit(None).cast("double"))
     return (measured.select(*shown, "distance").unionByName(rest.select(*shown, "distance"))
