@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet below the checkpoint folder, and read back from there.
+
+    Later steps and repeated tasks all see the same rows, the plan behind them is
+    cut off, and the next plan knows the real size of the table.
+    """
+    folder = df.sparkSession.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder; intermediate tables are written there")
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a byte-level BPE rank file (one base64 token and its rank per line)."""
     with open(path, "rb") as fh:

@@ -53,6 +53,9 @@ NOTICES = [
 INDEXED = 6
 AGREEING = 0.6
 
+#: Words that a notice may have more than its template.
+DRIFT = 4
+
 
 def words_of(text: str) -> list[str]:
     return WORD.findall(text.translate(LOWER))
@@ -109,13 +112,16 @@ def find_templates(words: list[str], templates: list[Template], index: dict[str,
             votes.update((number, at - position) for number, position in index[word])
     sizes = Counter(number for posts in index.values() for number, _ in posts) if votes else {}
     found = []
-    for (number, start), agreed in votes.items():
-        template, share = templates[number], agreed / sizes[number]
+    for (number, start), agreed in list(votes.items()):
+        template = templates[number]
+        if not template.exact:
+            agreed = sum(votes[number, start + shift] for shift in range(DRIFT + 1))
+        share = min(1.0, agreed / sizes[number])
         if template.exact:
             if stands_at(words, start, template.words):
                 found.append((number, start, 1.0))
         elif share >= AGREEING:
-            area = words[max(0, start):start + len(template.words) + 1]
+            area = words[max(0, start):start + len(template.words) + DRIFT]
             if all(any(stands_at(area, i, key) for i in range(len(area))) for key in template.key_phrases):
                 found.append((number, max(0, start), share))
     return found

@@ -38,7 +38,7 @@ def word_count(text: Column) -> Column:
 def text_quality(text: Column) -> Column:
     """A weight from 0.1 to 1: the part of the characters that are neither digits nor ASCII symbols."""
     marks = "0123456789#*$%&|<>{}[]()=+_~^@/\\"
-    kept = F.length(F.translate(text, marks, "")) / F.length(text)
+    kept = F.try_divide(F.length(F.translate(text, marks, "")).cast("double"), F.length(text).cast("double"))
     return F.greatest(F.coalesce(kept, F.lit(0.1)), F.lit(0.1))
 
 

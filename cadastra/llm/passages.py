@@ -182,12 +182,12 @@ Search = Callable[[list[bytes], np.ndarray, np.ndarray, int], np.ndarray]
 
 @dataclass
 class Sent:
-    """What a block asks about: for each distinct segment its hash, and for each occurrence its distinct segment."""
+    """What a block asks about: its segments, the distinct segment that each is, and of each distinct one the
+    first occurrence, the anchor's name and the smallest id."""
 
     segments: Segments
     kinds: np.ndarray
     first: np.ndarray
-    hashes: np.ndarray
     names: np.ndarray
     least: np.ndarray
 
@@ -218,7 +218,7 @@ def sent_segments(units: Units, ids: np.ndarray, length: int, buckets: int, shar
     kinds = np.empty(len(order), np.int64)
     kinds[order] = np.cumsum(new) - 1
     first = order[new]
-    return Sent(found, kinds, first, hashes[first], names[first], ids[found.texts[first]])
+    return Sent(found, kinds, first, names[first], ids[found.texts[first]])
 
 
 def names_in_several(names: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -266,14 +266,12 @@ def least_ids(asked: DataFrame, search: Search, length: int) -> DataFrame:
     """Answers for the segments of each block and bucket: block, bucket, found (packed)."""
     def resolve(rows: pa.Table) -> pa.Table:
         parts = [unsqueeze(a) for a in rows["segments"].to_pylist()]
-        names, hashes, counts, least = (np.concatenate([p[i] for p in parts]) for i in range(4))
-        contents = [c for p in parts for c in p[4]]
-        order = np.lexsort((least, hashes, names))
-        new = np.ones(len(order), bool)
-        new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (names[order][1:] != names[order][:-1])
-        kinds = np.empty(len(order), np.int64)
-        kinds[order] = np.cumsum(new) - 1
-        first = order[new]
+        names, counts, least = (np.concatenate([p[i] for p in parts]).astype(np.int64) for i in range(3))
+        contents = [c for p in parts for c in p[3]]
+        numbers: dict[tuple[int, bytes], int] = {}
+        kinds = np.array([numbers.setdefault(key, len(numbers)) for key in zip(names.tolist(), contents)], np.int64)
+        order = np.lexsort((least, kinds))
+        first = order[np.flatnonzero(np.diff(kinds[order], prepend=-1))]
         # an anchor whose segments are all equal is settled; the windows of the others are searched
         anchors, members = np.unique(names[first], return_counts=True)
         several = members[np.searchsorted(anchors, names[first])] > 1
@@ -328,7 +326,7 @@ def remove_repeats(docs: DataFrame, read_units: Callable, length: int, search: S
                     chosen = sent.first[part]
                     starts, counts = sent.segments.starts[chosen], sent.segments.counts[chosen]
                     contents = [units.content(s, s + c + length - 1) for s, c in zip(starts.tolist(), counts.tolist())]
-                    out.append((bucket, squeeze((sent.names[part], sent.hashes[part], counts, sent.least[part], contents))))
+                    out.append((bucket, squeeze((sent.names[part].astype(np.uint32), counts.astype(np.uint32), sent.least[part], contents))))
                 yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in out], pa.int64()), pa.array([block.as_py()] * len(out), pa.int64()),
                                                   pa.array([s for _, s in out], pa.binary())], ["bucket", "block", "segments"])
 

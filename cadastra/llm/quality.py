@@ -19,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadastra.llm.documents import read_documents
-from cadastra.operators.pinning import pin
+from cadastra.llm.documents import read_documents, settled
 
 SYMBOLS = "#*$%&|<>"
 #: Fewer words fail, and so does a greater part (in hundredths) of words in repeated windows.
@@ -123,7 +122,7 @@ def robust_distances(points: DataFrame) -> DataFrame:
     from_middle = sum((((F.col(n) - F.col(f"mid_{n}")) / F.lit(least)) ** 2 for n, least in FEATURES.items()), F.lit(0.0))
     measured = points.join(medians, F.col("group") == F.col("of")).withColumn("distance", from_middle).select(*points.columns, "distance")
     for _ in range(STEPS):
-        measured = distances(points, pin(estimate(nearest(measured, CORE))))
+        measured = distances(points, settled(estimate(nearest(measured, CORE))))
     middles = measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle")).withColumnRenamed("group", "of")
     scaled = F.col("distance") * MEDIAN_CHI2 / F.greatest(F.col("middle"), F.lit(1.0))
     return measured.join(middles, F.col("group") == F.col("of")).withColumn("distance", scaled).drop("of", "middle")
@@ -158,12 +157,12 @@ def _judged(docs: DataFrame) -> DataFrame:
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row_mark().alias("mark"),
                          F.xxhash64(F.lit("language"), "lang").alias("pool"), F.xxhash64("lang", F.lit("source"), "source").alias("kind"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    stats = pin(text_statistics(chosen).drop("text").withColumn("base_failed", failed).withColumns(transformed()))
+    stats = settled(text_statistics(chosen).drop("text").withColumn("base_failed", failed).withColumns(transformed()))
     passed = stats.where(~F.col("base_failed"))
     sizes = passed.groupBy("pool", "kind").agg(F.count("*").alias("n"))
     grouped = sizes.withColumn("group", F.when(F.col("n") >= LEAST_GROUP, F.col("kind")).otherwise(F.col("pool")))
     grouped = grouped.withColumn("members", F.sum("n").over(Window.partitionBy("group"))).where(F.col("members") >= LEAST_GROUP)
-    groups = pin(grouped.select(F.col("pool").alias("of_pool"), F.col("kind").alias("of_kind"), "group"))
+    groups = settled(grouped.select(F.col("pool").alias("of_pool"), F.col("kind").alias("of_kind"), "group"))
     placed = stats.join(groups, (F.col("pool") == F.col("of_pool")) & (F.col("kind") == F.col("of_kind")) & ~F.col("base_failed"), "left")
     shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "mark"]
     measured = robust_distances(placed.where("group IS NOT NULL").select(*shown, "group", *FEATURES))

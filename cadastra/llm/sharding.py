@@ -20,8 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadastra.llm.documents import read_documents
-from cadastra.operators.pinning import pin
+from cadastra.llm.documents import read_documents, settled
 
 #: Bytes counted for each document besides its text.
 ROW_BYTES = 8
@@ -135,7 +134,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     may have any name.
     """
     text = F.col("text")
-    rows = pin(docs.select(
+    rows = settled(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("long").alias("size"),
         F.coalesce(F.crc32(F.encode(text, "UTF-8")), F.lit(0)).cast("long").alias("text_crc32"),
         F.xxhash64(text, F.length(text)).alias("group"), F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"),
@@ -153,7 +152,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     binned = [F.floor(F.col("lang_at") * BINS).alias("lang"), F.floor(F.col("source_at") * BINS).alias("source"),
               F.floor(F.log("least.size") / F.log(F.lit(float(totals.longest + 1))) * BINS).alias("length"),
               F.coalesce(F.floor((F.col("least.doc_id") - totals.low) / F.lit(float(totals.high - totals.low + 1)) * BINS), F.lit(0)).alias("id")]
-    points = pin(grouped.join(langs, F.col("least.lang").eqNullSafe(F.col("lang_value")))
+    points = settled(grouped.join(langs, F.col("least.lang").eqNullSafe(F.col("lang_value")))
                  .join(sources, F.col("least.source").eqNullSafe(F.col("source_value"))).select("group", "part", "bytes", *binned))
     tree = grow_tree(points, shards)
     placed = points.select(F.col("group").alias("of"), F.col("part").alias("of_part"), leaf_of(tree).cast("int").alias("shard"))
