@@ -51,7 +51,7 @@ def with_copy_keys(df: DataFrame, numeric_columns: Sequence[str]) -> DataFrame:
     extra = {}
     for c in numeric_columns:
         num, txt = numeric_key_columns(c)
-        extra[num] = to_number(c)
+        extra[num] = to_number(c) + F.lit(0.0)  # -0.0 becomes 0.0, which streams would tell apart
         extra[txt] = F.when(to_number(c).isNull(), quoted(c))
     return df.withColumns(extra)
 

@@ -142,9 +142,8 @@ def select_positions(
         (F.col("__off") < F.col("__k")) & (F.col("__k") <= F.col("__off") + F.col("__bc")))
     cand = null_safe_join(
         counts, located.select(*g, "__bucket", "__name", "__k", "__off"), g + ["__bucket"])
-    # One exchange by group serves both the window and the pick below; the
-    # rows are only those of the buckets holding a wanted position.
-    cand = cand.repartition(*[quoted(c) for c in g])
+    # The rows are only those of the buckets holding a wanted position, and
+    # each position of a group is looked up in a task of its own.
     w = Window.partitionBy(*[quoted(c) for c in g], "__name").orderBy(quoted(value))
     cand = cand.withColumn("__upto", F.col("__off") + F.sum("__cnt").over(w))
     hit = cand.where((F.col("__upto") - F.col("__cnt") < F.col("__k")) & (F.col("__k") <= F.col("__upto")))

@@ -116,7 +116,7 @@ def transaction_reject_rows(bronze: DataFrame) -> DataFrame:
 
 def invalid_codes(bronze: DataFrame) -> DataFrame:
     """Paris commune codes whose district cannot be read, with input rows and fatal distinct rows."""
-    rows = T.null_normalized(bronze).where(quoted("code_departement") == F.lit(T.PARIS))
+    rows = T.null_normalized(bronze.where(quoted("code_departement") == F.lit(T.PARIS)))
     bad = rows.where(district_suffix_or_null(quoted("code_commune")).isNull())
     classes = T.collapsed_transactions(bad)
     fatal = _in_scope() & _priced()

@@ -19,11 +19,11 @@ from cadastra.functions import (
     to_number,
 )
 from cadastra.operators.cleaning import (
-    collapse_copies,
     copy_key_names,
     normalize_nulls,
-    numeric_value,
+    numeric_key_columns,
     quoted,
+    with_copy_keys,
 )
 from cadastra.operators.sequence import previous_in_order
 from cadastra.plans import housing as H
@@ -103,9 +103,8 @@ def district_housing_profile(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def sales_per_thousand_dwellings(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Distinct sales per thousand census dwellings for every commune with a sale."""
-    lines = normalize_nulls(read_table(spark, bronze_dir, MUTATIONS).select(
-        "id_mutation", "code_commune", "nature_mutation"), ["code_commune", "nature_mutation"])
-    sales = lines.where(quoted("nature_mutation") == F.lit(T.SALE)).select("id_mutation", "code_commune").distinct()
+    lines = read_table(spark, bronze_dir, MUTATIONS).where(quoted("nature_mutation") == F.lit(T.SALE))
+    sales = normalize_nulls(lines.select("id_mutation", "code_commune"), ["code_commune"]).distinct()
     per_code = sales.groupBy("code_commune").agg(F.count(F.lit(1)).alias("n_sales"))
     census = typed_census(read_table(spark, bronze_dir, CENSUS)).select("CODGEO", "LIBGEO", "P21_LOG")
     out = per_code.join(census, per_code["code_commune"] == census["CODGEO"])
@@ -128,27 +127,34 @@ def transaction_summary(spark: SparkSession, bronze_dir: str) -> DataFrame:
     bronze = read_table(spark, bronze_dir, MUTATIONS)
     columns = [c for c in bronze.columns if c not in ("_source_file", "_ingested_at")]
     numeric = ["valeur_fonciere", "surface_reelle_bati", "surface_terrain", "nombre_lots", "nombre_pieces_principales"]
-    lines = collapse_copies(normalize_nulls(bronze.select(*columns)), columns, numeric, None)
-    premises = quoted("type_local").isin("Appartement", "Maison", "Local industriel. commercial ou assimilé")
-    price = numeric_value("valeur_fonciere")
-    return lines.groupBy("id_mutation").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct(quoted("id_parcelle")).alias("n_parcels"),
-        F.count_if(F.coalesce(premises, F.lit(False))).alias("n_premises"),
-        F.sum(numeric_value("surface_reelle_bati")).alias("total_surface_bati"),
-        F.max(price).alias("valeur_fonciere"),
-        F.count_distinct(price).alias("n_prices"),
-        F.min(iso_date(quoted("date_mutation"))).alias("date_mutation"),
+    keyed = with_copy_keys(normalize_nulls(bronze.select(*columns)), numeric)
+    keys = copy_key_names(columns, numeric)
+    # the distinct lines of a transaction are few, so they are gathered once and counted in place
+    lines = keyed.groupBy("id_mutation").agg(F.collect_set(F.struct(*[quoted(k) for k in keys])).alias("lines"))
+    area, price = (numeric_key_columns(c)[0] for c in ("surface_reelle_bati", "valeur_fonciere"))
+    premises = ["Appartement", "Maison", "Local industriel. commercial ou assimilé"]
+
+    def present(field: str) -> F.Column:
+        return F.filter(F.col("lines").getField(field), lambda value: value.isNotNull())
+
+    return lines.select(
+        "id_mutation",
+        F.size("lines").cast("long").alias("n_lines"),
+        F.size(F.array_distinct(present("id_parcelle"))).cast("long").alias("n_parcels"),
+        F.size(F.filter(present("type_local"), lambda value: value.isin(premises))).cast("long").alias("n_premises"),
+        F.when(F.size(present(area)) > 0, F.aggregate(present(area), F.lit(0.0), lambda total, value: total + value)).alias("total_surface_bati"),
+        F.array_max(present(price)).alias("valeur_fonciere"),
+        F.size(F.array_distinct(present(price))).cast("long").alias("n_prices"),
+        F.array_min(F.transform(present("date_mutation"), iso_date)).alias("date_mutation"),
     )
 
 
 def repeat_sales(bronze: DataFrame) -> DataFrame:
     """Sales (parcel, transaction) with their earliest valid date and largest numeric price."""
-    rows = normalize_nulls(bronze.select("id_parcelle", "id_mutation", "nature_mutation", "date_mutation",
-                                         "valeur_fonciere"))
+    sold = bronze.where(quoted("nature_mutation") == F.lit(T.SALE))
+    rows = normalize_nulls(sold.select("id_parcelle", "id_mutation", "date_mutation", "valeur_fonciere"))
     date, price = iso_date(quoted("date_mutation")), to_number(quoted("valeur_fonciere"))
-    usable = rows.where((quoted("nature_mutation") == F.lit(T.SALE)) & quoted("id_parcelle").isNotNull()
-                        & date.isNotNull() & price.isNotNull())
+    usable = rows.where(quoted("id_parcelle").isNotNull() & date.isNotNull() & price.isNotNull())
     return usable.groupBy("id_parcelle", "id_mutation").agg(F.min(date).alias("date"), F.max(price).alias("price"))
 
 
@@ -173,7 +179,7 @@ def approx_distinct_parcels_by_district(spark: SparkSession, bronze_dir: str, rs
     """Approximate distinct parcels sold per Paris district and year (HyperLogLog++)."""
     rows = normalize_nulls(read_table(spark, bronze_dir, MUTATIONS).select(
         "code_departement", "code_commune", "id_parcelle", "date_mutation"),
-        ["code_commune", "id_parcelle", "date_mutation"])
+        ["code_commune", "date_mutation"])
     district = district_suffix_or_null(quoted("code_commune"))
     kept = rows.where((quoted("code_departement") == F.lit(T.PARIS)) & quoted("code_commune").isNotNull()
                       & quoted("id_parcelle").isNotNull() & district.isNotNull())

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.functions import is_finite
+from cadastra.operators.pinning import pin
 from cadastra.operators.sequence import previous_in_order
 from cadastra.plans import transactions as T
 from cadastra.plans.market import repeat_sales
@@ -52,13 +53,13 @@ def with_feature_text(df: DataFrame) -> DataFrame:
 
 
 def feature_pipeline(reg_param: float) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"__f_{c}", outputCol=f"__i_{c}", handleInvalid="keep") for c in FEATURES]
+    indexer = StringIndexer(inputCols=[f"__f_{c}" for c in FEATURES], outputCols=[f"__i_{c}" for c in FEATURES], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"__i_{c}" for c in FEATURES], outputCols=[f"__o_{c}" for c in FEATURES],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"__o_{c}" for c in FEATURES], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="label", predictionCol="__log_pred",
                                   regParam=reg_param, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, regression])
+    return Pipeline(stages=[indexer, encoder, assembler, regression])
 
 
 def predict_prices(model, silver: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def predict_prices(model, silver: DataFrame) -> DataFrame:
 
 def price_m2_model(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Every silver row with the price per m² predicted from district, year, type and rooms."""
-    silver = T.clean_transaction_rows(read_table(spark, bronze_dir, MUTATIONS))
+    silver = pin(T.clean_transaction_rows(read_table(spark, bronze_dir, MUTATIONS)))  # read by every step of the fit
     return predict_prices(fit_price_model(silver), silver)
 
 
@@ -106,37 +107,56 @@ def pair_statistics(bronze: DataFrame) -> DataFrame:
         F.col("id_parcelle").rlike(r"^751(0[1-9]|1[0-9]|20)"))
 
 
-def solve_index(stats: pd.DataFrame, iterations: int = 500, tolerance: float = 1e-12) -> pd.DataFrame:
-    """Gauss-Seidel solution of the repeat-sales normal equations of one area (its first year = 100).
+def linked_years(n_years: int, y0: np.ndarray, y1: np.ndarray) -> np.ndarray:
+    """Which years (by position) pairs of sales link to the first year, directly or through others."""
+    linked = np.zeros(n_years, bool)
+    linked[0] = True
+    while True:
+        reached = linked[y0] | linked[y1]
+        grown = linked.copy()
+        grown[y0[reached]] = grown[y1[reached]] = True
+        if (grown == linked).all():
+            return linked
+        linked = grown
 
-    ``stats`` holds one area column and y0, y1, n, s.
+
+def solve_index(stats: pd.DataFrame, tolerance: float = 1e-10) -> pd.DataFrame:
+    """Repeat-sales index of one area (its first year = 100), null for years that no sales link to the first.
+
+    ``stats`` holds one area column and y0, y1, n, s.  The least-squares
+    index solves a symmetric system with one row per year, by conjugate
+    gradients until the residual is below ``tolerance`` of the right side; a
+    system that does not get there raises.
     """
-    years = sorted(set(stats["y0"]).union(stats["y1"]))
-    pos = {y: i for i, y in enumerate(years)}
-    b = np.zeros(len(years))
-    y0 = stats["y0"].map(pos).to_numpy()
-    y1 = stats["y1"].map(pos).to_numpy()
-    n = stats["n"].to_numpy(dtype=float)
-    s = stats["s"].to_numpy(dtype=float)
-    weight = np.zeros(len(years))
-    np.add.at(weight, y0, n)
-    np.add.at(weight, y1, n)
-    for _ in range(iterations):
-        change = 0.0
-        for t in range(1, len(years)):
-            if weight[t] == 0:
-                continue
-            as_second = (y1 == t)
-            as_first = (y0 == t)
-            num = np.sum(s[as_second] + n[as_second] * b[y0[as_second]]) + \
-                np.sum(n[as_first] * b[y1[as_first]] - s[as_first])
-            new = num / weight[t]
-            change = max(change, abs(new - b[t]))
-            b[t] = new
-        if change < tolerance:
+    years = np.array(sorted(set(stats["y0"]).union(stats["y1"])))
+    y0, y1 = (np.searchsorted(years, stats[c].to_numpy()) for c in ("y0", "y1"))
+    n, s = (stats[c].to_numpy(dtype=float) for c in ("n", "s"))
+    weight = np.bincount(y0, n, len(years)) + np.bincount(y1, n, len(years))
+    linked = linked_years(len(years), y0, y1)
+    free = linked.copy()
+    free[0] = False  # the first year is fixed at 0
+
+    def apply(b: np.ndarray) -> np.ndarray:
+        out = weight * b - np.bincount(y0, n * b[y1], len(years)) - np.bincount(y1, n * b[y0], len(years))
+        return np.where(free, out, 0.0)
+
+    target = np.where(free, np.bincount(y1, s, len(years)) - np.bincount(y0, s, len(years)), 0.0)
+    scale = np.where(free, 1.0 / np.maximum(weight, 1.0), 0.0)
+    b, rest = np.zeros(len(years)), target.copy()
+    direction = scale * rest
+    limit = tolerance * max(np.linalg.norm(target), 1e-300)
+    for _ in range(20 * len(years) + 20):
+        if np.linalg.norm(rest) <= limit:
             break
+        image = apply(direction)
+        length = (rest @ (scale * rest)) / (direction @ image)
+        b, following = b + length * direction, rest - length * image
+        direction = scale * following + (following @ (scale * following)) / (rest @ (scale * rest)) * direction
+        rest = following
+    else:
+        raise ArithmeticError(f"the price index did not converge over {len(years)} years")
     area = [c for c in stats.columns if c not in ("y0", "y1", "n", "s")][0]
-    return pd.DataFrame({area: stats[area].iloc[0], "year": years, "price_index": 100.0 * np.exp(b),
+    return pd.DataFrame({area: stats[area].iloc[0], "year": years, "price_index": np.where(linked, 100.0 * np.exp(b), np.nan),
                          "n_pairs": weight.astype("int64")})
 
 

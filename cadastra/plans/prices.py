@@ -191,15 +191,18 @@ def price_m2_rollup_district_year(spark: SparkSession, bronze_dir: str) -> DataF
     """Sales and mean price per district and year, with district subtotals and a Paris total."""
     rows = _silver(spark, bronze_dir)
     fp = F.when(_finite(), F.col(PRICE))
-    agg = rows.rollup("Arrondissement", "annee_mutation").agg(
-        F.grouping_id().alias("__gid"),
-        F.count(F.lit(1)).alias("n_sales"),
-        F.count_if(_finite()).alias("n_priced"),
-        F.avg(fp).alias("mean_prix_m2"),
-    )
-    level = F.when(F.col("__gid") == 0, 0).when(F.col("__gid") == 1, 1).otherwise(2).cast("int")
-    return agg.select(level.alias("level"), "Arrondissement", "annee_mutation", "n_sales", "n_priced",
-                      "mean_prix_m2")
+    by_year = rows.groupBy("Arrondissement", "annee_mutation").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.count_if(_finite()).alias("n_priced"), F.sum(fp).alias("__sum"))
+
+    def level(number: int, *keys: str) -> DataFrame:
+        totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_sales", "n_priced")] + [F.sum("__sum").alias("__sum")]
+        # without keys this is a total, which has its row even when there are no sales
+        summed = by_year.groupBy(*keys).agg(*totals) if keys else by_year.agg(*totals)
+        shown = [F.col(c) if c in keys else F.lit(None).cast("int").alias(c) for c in ("Arrondissement", "annee_mutation")]
+        mean = F.when(F.col("n_priced") > 0, F.col("__sum") / F.col("n_priced"))
+        return summed.select(F.lit(number).alias("level"), *shown, "n_sales", "n_priced", mean.alias("mean_prix_m2"))
+
+    return level(0, "Arrondissement", "annee_mutation").unionByName(level(1, "Arrondissement")).unionByName(level(2))
 
 
 def type_local_mix_by_district(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.operators.cleaning import copy_key_names, quoted
+from cadastra.operators.pinning import pin
 from cadastra.plans import audit as A
 from cadastra.plans import housing as H
 from cadastra.plans import transactions as T
@@ -23,12 +24,12 @@ from cadastra.settings import area_key, lake_path
 from cadastra.sources.bronze import HOUSING, MUTATIONS, read_table
 from cadastra.sources.landing import land_sources
 from cadastra.sources.tables import (
-    committed_versions,
+    read_all_versions,
     read_latest,
     read_version,
     write_table,
 )
-from cadastra.functions import district_suffix_or_null, release_of
+from cadastra.functions import district_suffix_or_null, release_of, to_number
 
 log = logging.getLogger(__name__)
 
@@ -64,40 +65,29 @@ def quarantine_root(spark: SparkSession, bronze_dir: str) -> str:
     return lake_path(spark, area_key(bronze_dir), "quarantine")
 
 
-def publishable_transactions(bronze: DataFrame) -> tuple[DataFrame, dict, Callable[[dict], None]]:
-    """Silver rows to write, with the metrics and check that refuse the commit on unreadable districts.
+def publishable_transactions(bronze: DataFrame) -> DataFrame:
+    """The silver rows, once no row to keep has a commune code without a two-digit district suffix.
 
-    The district is read without raising, and the rows whose commune code
-    has no two-digit suffix are counted during the write itself; when any
-    exists the new version is never committed, so silver stays as it was,
-    without a separate validation pass over the input.
+    The check is a filter over the lines in scope, without a shuffle, and
+    runs before anything is written.
     """
-    detail = T.clean_transaction_detail_rows(bronze, with_district=False)
-    district = district_suffix_or_null(quoted("code_commune"))
-    rows = detail.select(district.alias("Arrondissement"), *T.SILVER_COLUMNS[1:], quoted("code_commune").alias("__code"))
-    bad = F.col("Arrondissement").isNull()
-    metrics = {
-        "bad_rows": F.count_if(bad),
-        "bad_first": F.min(F.when(bad, F.coalesce(F.col("__code"), F.lit("NULL")))),
-        "bad_last": F.max(F.when(bad, F.coalesce(F.col("__code"), F.lit("NULL")))),
-    }
-
-    def check(values: dict) -> None:
-        if values["bad_rows"]:
-            raise InvalidDistrictCodes(
-                f"{values['bad_rows']} kept rows have a commune code without a two-digit district suffix "
-                f"(from {values['bad_first']!r} to {values['bad_last']!r})")
-
-    return rows, metrics, check
-
-
-def _run(dataset: str, build: Callable[[], tuple], target: str, fmt: str = "csv") -> tuple:
+    scoped = T.normalize_nulls(T.single_lot_sales(T.transaction_text(bronze)), T.TRANSACTION_COLUMNS)
+    priced = scoped.where(to_number(quoted("valeur_fonciere")).isNotNull() & to_number(quoted("surface_reelle_bati")).isNotNull())
+    code = F.coalesce(quoted("code_commune"), F.lit("NULL"))
+    bad = priced.where(district_suffix_or_null(quoted("code_commune")).isNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.min(code).alias("first"), F.max(code).alias("last")).first()
+    if bad["n"]:
+        raise InvalidDistrictCodes(f"{bad['n']} lines to keep have a commune code without a two-digit district suffix "
+                                   f"(from {bad['first']!r} to {bad['last']!r})")
+    return T.clean_transaction_rows(bronze)
+
+
+def _run(dataset: str, build: Callable[[], DataFrame], target: str, fmt: str = "csv") -> tuple:
     try:
-        df, metrics, check = build()
-        _, n = write_table(df, target, fmt, metrics=metrics, check=check)
+        _, n = write_table(build(), target, fmt)
         return dataset, "ok", n, None
     except Exception as error:  # every failure becomes a status row; the other dataset still runs
-        return dataset, classify_failure(error), None, f"{type(error).__name__}: {str(error)[:2000]}"
+        return dataset, classify_failure(error), None, f"{type(error).__name__}: {error}"
 
 
 def refresh_silver_tables(spark: SparkSession, bronze_dir: str | None, root: str | None = None,
@@ -119,11 +109,11 @@ def refresh_silver_tables(spark: SparkSession, bronze_dir: str | None, root: str
     read_tx = load_transactions or (lambda: read_table(spark, bronze_dir, MUTATIONS))
     read_ho = load_housing or (lambda: read_table(spark, bronze_dir, HOUSING))
 
-    def transactions() -> tuple:
+    def transactions() -> DataFrame:
         return publishable_transactions(read_tx())
 
-    def housing() -> tuple:
-        return H.clean_housing_rows(read_ho(), *housing_columns), None, None
+    def housing() -> DataFrame:
+        return H.clean_housing_rows(read_ho(), *housing_columns)
 
     rows = [
         _run("transactions", transactions, f"{root}/transactions"),
@@ -169,10 +159,8 @@ def silver_readiness(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Run the transactions job: write the silver CSV and return the rows as written."""
-    rows, metrics, check = publishable_transactions(read_table(spark, bronze_dir, MUTATIONS))
-    table = f"{silver_root(spark, bronze_dir)}/transactions"
-    version, _ = write_table(rows, table, metrics=metrics, check=check)
-    return read_version(spark, table, version, T.SILVER_SCHEMA)
+    rows = publishable_transactions(read_table(spark, bronze_dir, MUTATIONS))
+    return _written(spark, rows, f"{silver_root(spark, bronze_dir)}/transactions", T.SILVER_SCHEMA)
 
 
 def clean_social_housing(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -214,10 +202,10 @@ def housing_rejects(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def restart_silver_refresh(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Rerun the refresh (safe after a stop at any point) and return the transactions silver table."""
     root = silver_root(spark, bronze_dir)
-    refresh_silver_tables(spark, bronze_dir, root)
-    out = read_latest(spark, f"{root}/transactions", T.SILVER_SCHEMA)
-    assert out is not None
-    return out
+    failed = [f"{r.dataset}: {r.status} ({r.error})" for r in refresh_silver_tables(spark, bronze_dir, root).collect() if r.status != "ok"]
+    if failed:
+        raise RuntimeError("the silver refresh failed; " + "; ".join(failed))
+    return read_latest(spark, f"{root}/transactions", T.SILVER_SCHEMA)
 
 
 # ---------------------------------------------------------------- release merge
@@ -230,56 +218,66 @@ MERGE_SCHEMA = ", ".join(
        "nombre_pieces_principales INT"])
 
 
-def merged_deltas(spark: SparkSession, table: str) -> DataFrame | None:
+FILES_SCHEMA = "source_file STRING, landed TIMESTAMP, n_lines BIGINT"
+
+
+def merged_deltas(spark: SparkSession, table: str) -> DataFrame:
     """Every committed delta of a merged silver table (keys, release and silver columns)."""
-    commits = committed_versions(spark, table)
-    if commits is None:
-        return None
-    versions = [r["version"] for r in commits.select("version").distinct().collect()]
-    if not versions:
-        return None
-    parts = [read_version(spark, table, v, MERGE_SCHEMA, "parquet") for v in sorted(versions)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def merge_release(spark: SparkSession, bronze: DataFrame, release: str, table: str) -> int:
-    """Append the silver rows of one release that no earlier merge has seen; returns rows added.
+    return read_all_versions(spark, table, MERGE_SCHEMA)
+
+
+def files_to_merge(spark: SparkSession, bronze: DataFrame, table: str) -> DataFrame:
+    """Landed files that are new, or were landed again, since the last merge: source_file, landed, n_lines.
+
+    Only the file names and landing times of the lines are read.
+    """
+    landed = bronze.groupBy(quoted("_source_file").alias("source_file")).agg(
+        F.max("_ingested_at").cast("timestamp").alias("landed"), F.count(F.lit(1)).alias("n_lines"))
+    done = read_all_versions(spark, f"{table}_files", FILES_SCHEMA)
+    same = [landed[c].eqNullSafe(done[c]) for c in ("source_file", "landed", "n_lines")]
+    return landed.join(done, same, "left_anti")
+
+
+def merge_lines(spark: SparkSession, lines: DataFrame, release: str | None, table: str) -> int:
+    """Append the silver rows of some lines that no earlier merge has seen; returns rows added.
 
     The delta holds the duplicate key of each new row, so the record of seen
     rows and the silver rows are committed together: a stop before the
     commit leaves nothing behind, and a repeated merge adds nothing.
     """
-    lines = bronze.where(release_of(quoted("_source_file")) == F.lit(release))
     scoped = T.single_lot_sales(T.transaction_text(lines))
     classes = T.collapsed_transactions(T.normalize_nulls(scoped, T.TRANSACTION_COLUMNS), None)
-    seen = merged_deltas(spark, table)
-    if seen is not None:
-        seen_keys = seen.select(*[quoted(d).alias(f"__seen{i}") for i, d in enumerate(DELTA_KEYS)])
-        cond = [quoted(k).eqNullSafe(F.col(f"__seen{i}")) for i, k in enumerate(MERGE_KEYS)]
-        classes = classes.join(seen_keys, cond, "left_anti")
-    priced = T.priced_classes(classes)
-    silver = T.silver_columns()
+    seen_keys = merged_deltas(spark, table).select(*[quoted(d).alias(f"__seen{i}") for i, d in enumerate(DELTA_KEYS)])
+    cond = [quoted(k).eqNullSafe(F.col(f"__seen{i}")) for i, k in enumerate(MERGE_KEYS)]
+    priced = T.priced_classes(classes.join(seen_keys, cond, "left_anti"))
     out = priced.select(*[quoted(k).alias(d) for k, d in zip(MERGE_KEYS, DELTA_KEYS)],
-                        F.lit(release).alias("release"), *silver)
-    _, n = write_table(out, table, "parquet", commit_empty=False)
+                        F.lit(release).cast("string").alias("release"), *T.silver_columns())
+    _, n = write_table(out, table, "parquet")
     return n
 
 
+def merge_release(spark: SparkSession, bronze: DataFrame, release: str | None, table: str) -> int:
+    """Merge the lines of one release (None: lines whose file names no release); returns rows added."""
+    return merge_lines(spark, bronze.where(release_of(quoted("_source_file")).eqNullSafe(F.lit(release).cast("string"))), release, table)
+
+
 def merge_releases(spark: SparkSession, bronze_dir: str, table: str | None = None) -> DataFrame:
-    """Merge every release, oldest first, into the merged silver table and return its silver rows."""
+    """Merge what was landed since the last call, oldest release first, and return the merged silver rows.
+
+    Files are recorded after their rows are committed, with their landing
+    time and size: a file that is landed again with more lines is merged
+    again, and after a stop in between, its rows are known and add nothing.
+    """
     table = table or f"{silver_root(spark, bronze_dir)}/transactions_merged"
     bronze = read_table(spark, bronze_dir, MUTATIONS)
-    releases = sorted(r[0] for r in bronze.select(release_of(quoted("_source_file"))).distinct().collect()
-                      if r[0] is not None)
-    for release in releases:
-        merge_release(spark, bronze, release, table)
-    merged = merged_deltas(spark, table)
-    if merged is None:
-        return spark.createDataFrame([], T.SILVER_SCHEMA)
-    return merged.select(*T.SILVER_COLUMNS)
+    waiting = pin(files_to_merge(spark, bronze, table).withColumn("release", release_of(quoted("source_file"))))
+    releases = [r["release"] for r in waiting.select("release").distinct().collect()]
+    for release in sorted(releases, key=lambda r: (r is None, r)):
+        files = waiting.where(F.col("release").eqNullSafe(F.lit(release).cast("string"))).drop("release")
+        lines = bronze.join(files, quoted("_source_file").eqNullSafe(F.col("source_file")), "left_semi")
+        merge_lines(spark, lines, release, table)
+        write_table(files, f"{table}_files", "parquet")
+    return merged_deltas(spark, table).select(*T.SILVER_COLUMNS)
 
 
 def merge_release_into_silver(spark: SparkSession, bronze_dir: str) -> DataFrame:

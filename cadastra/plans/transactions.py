@@ -183,7 +183,7 @@ def normalize_transaction_nulls(spark: SparkSession, bronze_dir: str) -> DataFra
 
 def paris_single_lot_scope(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Single-lot Paris sales, nine text columns otherwise untouched."""
-    return single_lot_sales(null_normalized(read_table(spark, bronze_dir, MUTATIONS)))
+    return normalize_nulls(single_lot_sales(transaction_text(read_table(spark, bronze_dir, MUTATIONS))), TRANSACTION_COLUMNS)
 
 
 def dedupe_transactions(spark: SparkSession, bronze_dir: str) -> DataFrame:

@@ -21,7 +21,10 @@ def lake_root(spark: SparkSession) -> str:
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    ckpt = spark.conf.get("spark.checkpoint.dir", None)
+    if not ckpt and (own := spark.sparkContext.getCheckpointDir()):
+        # setCheckpointDir makes a new folder for each session in the one it was given; that one stays
+        ckpt = own.rstrip("/").rsplit("/", 1)[0]
     if not ckpt:
         raise RuntimeError(f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a shared folder")
     return ckpt.rstrip("/") + "/cadastra"

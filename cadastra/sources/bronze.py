@@ -9,6 +9,9 @@ the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,11 @@ MUTATIONS = "mutations"
 HOUSING = "logements_finances"
 CENSUS = "recensement_logement"
 MANIFEST = "source_manifest"
+PERMITS = "permis_construire"
+RENTS = "loyers_reference"
+
+#: Headers of landed CSV files read at the same time.
+HEADER_READERS = 8
 
 
 def table_path(bronze_dir: str, table: str) -> str:
@@ -46,16 +54,29 @@ def read_csv_text(
     front of the header is not part of the first column name.  When
     ``columns`` is given they are selected by header name, in that order,
     and a missing one fails the load.
+
+    Each file's own header names its columns: files whose headers differ in
+    order are read apart and put together by name, and without ``columns``,
+    files with other columns fail the load.
     """
-    df = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
-          .option("escape", '"').option("multiLine", multi_line).option("mode", mode)
-          .option("inferSchema", False).option("encoding", "UTF-8").csv(path))
-    first = df.columns[0] if df.columns else None
-    if first is not None and first.startswith("\ufeff"):
-        df = df.withColumnRenamed(first, first.lstrip("\ufeff"))
+    def read(files: str | list[str]) -> DataFrame:
+        df = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
+              .option("escape", '"').option("multiLine", multi_line).option("mode", mode)
+              .option("inferSchema", False).option("encoding", "UTF-8").csv(files))
+        first = df.columns[0] if df.columns else None
+        return df.withColumnRenamed(first, first.lstrip("\ufeff")) if first is not None and first.startswith("\ufeff") else df
+
+    whole = read(path)
+    files = sorted(unquote(f) for f in whole.inputFiles())
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    if len(files) > 1:
+        with ThreadPoolExecutor(HEADER_READERS) as pool:
+            for file, header in zip(files, pool.map(lambda f: tuple(read(f).columns), files)):
+                by_header.setdefault(header, []).append(file)
+    parts = [whole] if len(by_header) < 2 else [read(group) for group in by_header.values()]
     if columns is not None:
-        df = select_text_columns(df, columns)
-    return df
+        parts = [select_text_columns(part, columns) for part in parts]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stream_glob(path: str) -> str:

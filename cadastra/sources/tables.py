@@ -1,7 +1,7 @@
 """Silver tables on shared storage: complete-or-nothing replacement without deleting anything.
 
 A table is a folder.  Each write lands a new version in its own sub-folder
-(``v=<version>``) with Spark's normal job commit, and only then appends a
+(``_versions/v=<version>``) with Spark's normal job commit, and only then appends a
 one-line commit record to ``_commits``.  Readers open the newest committed
 version, so they see either the previous complete table or the new complete
 one, never a partial write.  A job stopped midway leaves an uncommitted
@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+VERSIONS = "_versions"
 
 # Options that make a CSV round trip exact: header line, empty field for null,
 # quotes doubled inside quoted fields, leading and trailing spaces kept.
@@ -56,41 +56,33 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:12]}"
 
 
+def version_path(table_dir: str, version: str) -> str:
+    """Folder of one version; a reader of the table's folder itself sees no half-written or old version."""
+    return f"{table_dir.rstrip('/')}/{VERSIONS}/v={version}"
+
+
 def _commit(spark: SparkSession, table_dir: str, version: str, n_rows: int | None, fmt: str) -> None:
     record = spark.createDataFrame([(version, fmt, n_rows)], "version STRING, format STRING, n_rows BIGINT")
     record.coalesce(1).write.mode("append").json(f"{table_dir.rstrip('/')}/{COMMITS}")
 
 
-def write_table(df: DataFrame, table_dir: str, fmt: str = "csv", version: str | None = None,
-                metrics: dict[str, Column] | None = None,
-                check: Callable[[dict], None] | None = None,
-                commit_empty: bool = True) -> tuple[str, int]:
+def write_table(df: DataFrame, table_dir: str, fmt: str = "csv", version: str | None = None) -> tuple[str, int]:
     """Write ``df`` as a new version of the table and commit it; returns (version, rows written).
 
-    The row count, and any extra ``metrics`` (aggregates over ``df``), are
-    observed during the write itself, so the data is not read twice.
-    ``check`` receives the observed values and may raise to refuse the
-    commit: the written version then stays invisible.  If the write fails
-    nothing is committed either.  With ``commit_empty`` false, a write of no
-    rows is not committed (for appended deltas, where it would add nothing).
+    The rows are counted during the write itself, so the data is not read
+    twice.  If the write fails nothing is committed.
     """
     spark = df.sparkSession
     version = version or new_version()
-    path = f"{table_dir.rstrip('/')}/v={version}"
+    path = version_path(table_dir, version)
     obs = Observation(f"rows_{version.replace('-', '_')}")
-    extra = [expr.alias(name) for name, expr in (metrics or {}).items()]
-    observed = df.observe(obs, F.count(F.lit(1)).alias("__rows"), *extra)
-    writer = observed.drop(*[c for c in df.columns if c.startswith("__")]).write.mode("errorifexists")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("__rows")).write.mode("errorifexists")
     if fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
-    values = dict(obs.get)
-    if check is not None:
-        check(values)
-    n_rows = int(values["__rows"])
-    if n_rows or commit_empty:
-        _commit(spark, table_dir, version, n_rows, fmt)
+    n_rows = int(obs.get["__rows"])
+    _commit(spark, table_dir, version, n_rows, fmt)
     return version, n_rows
 
 
@@ -103,6 +95,15 @@ def committed_versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
         return None
 
 
+def read_all_versions(spark: SparkSession, table_dir: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Every committed version of a table of appended parts, as one table (empty when there is none)."""
+    commits = committed_versions(spark, table_dir)
+    versions = [] if commits is None else sorted(r["version"] for r in commits.select("version").distinct().collect())
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load([version_path(table_dir, v) for v in versions])
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> tuple[str, str, int] | None:
     """(version, format, rows) of the newest committed version, or None."""
     commits = committed_versions(spark, table_dir)
@@ -118,7 +119,7 @@ def latest_version(spark: SparkSession, table_dir: str) -> tuple[str, str, int]
 
 
 def read_version(spark: SparkSession, table_dir: str, version: str, schema: str, fmt: str = "csv") -> DataFrame:
-    path = f"{table_dir.rstrip('/')}/v={version}"
+    path = version_path(table_dir, version)
     if fmt == "csv":
         return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     return spark.read.schema(schema).format(fmt).load(path)

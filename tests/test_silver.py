@@ -30,7 +30,7 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     version, n = write_table(df, str(tmp_path / "t"))
     assert n == len(rows)
     assert_same_bag(read_version(spark, str(tmp_path / "t"), version, transactions.SILVER_SCHEMA), rows)
-    header = next((tmp_path / "t" / f"v={version}").glob("part-*.csv")).read_text().splitlines()[0]
+    header = next((tmp_path / "t" / "_versions" / f"v={version}").glob("part-*.csv")).read_text().splitlines()[0]
     assert header == ",".join(transactions.SILVER_COLUMNS)
 
 
