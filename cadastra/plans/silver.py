@@ -10,7 +10,9 @@ stop the other.
 from __future__ import annotations
 
 import logging
+import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,10 @@ from cadastra.operators.pinning import pin
 from cadastra.plans import audit as A
 from cadastra.plans import housing as H
 from cadastra.plans import transactions as T
-from cadastra.settings import area_key, lake_path
-from cadastra.sources.bronze import HOUSING, MUTATIONS, read_table
+from cadastra.plans.market import typed_census
+from cadastra.settings import area_key, lake_path, posix_path
+from cadastra.sources.bronze import HOUSING, MUTATIONS, read_csv_text, read_table
+from cadastra.sources.census import read_census_zip
 from cadastra.sources.landing import land_sources
 from cadastra.sources.tables import (
     read_all_versions,
@@ -35,7 +39,7 @@ log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "dataset STRING, status STRING, n_rows BIGINT, error STRING"
 LOAD_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "UNRESOLVED_COLUMN", "UNABLE_TO_INFER_SCHEMA",
-                 "FileNotFoundException", "EOFException", "ZipException", "not in GZIP format")
+                 "FileNotFoundException", "FileNotFoundError", "BadZipFile", "EOFException", "ZipException", "not in GZIP format")
 
 
 class InvalidDistrictCodes(ValueError):
@@ -51,7 +55,7 @@ def classify_failure(error: BaseException) -> str:
             condition = get() or ""
         except Exception:
             condition = ""
-    text = f"{condition} {error}"
+    text = f"{condition} {type(error).__name__} {error}"
     return "load_failed" if any(marker in text for marker in LOAD_FAILURES) else "failed"
 
 
@@ -93,14 +97,15 @@ def _run(dataset: str, build: Callable[[], DataFrame], target: str, fmt: str = "
 def refresh_silver_tables(spark: SparkSession, bronze_dir: str | None, root: str | None = None,
                           load_transactions: Callable[[], DataFrame] | None = None,
                           load_housing: Callable[[], DataFrame] | None = None,
-                          housing_columns: tuple[str, str] = (H.DISTRICT, H.DWELLINGS)) -> DataFrame:
+                          housing_columns: tuple[str, str] = (H.DISTRICT, H.DWELLINGS), skip: tuple[str, ...] = ()) -> DataFrame:
     """Rebuild both silver tables; one status row per dataset.
 
     By default the inputs are the bronze area's Parquet tables.  Loaders
     can read landed CSV files instead (``cadastra.sources.bronze.read_csv_text``);
     ``housing_columns`` then names the district and dwellings columns of the
     export.  A read error, whether raised by the loader or by the first job
-    reading the files (a truncated gzip), reports ``load_failed``.
+    reading the files (a truncated gzip), reports ``load_failed``.  Datasets
+    named in ``skip`` are left alone.
     """
     if root is None:
         if bronze_dir is None:
@@ -115,10 +120,8 @@ def refresh_silver_tables(spark: SparkSession, bronze_dir: str | None, root: str
     def housing() -> DataFrame:
         return H.clean_housing_rows(read_ho(), *housing_columns)
 
-    rows = [
-        _run("transactions", transactions, f"{root}/transactions"),
-        _run("social_housing", housing, f"{root}/social_housing"),
-    ]
+    builds = {"transactions": transactions, "social_housing": housing}
+    rows = [_run(dataset, build, f"{root}/{dataset}") for dataset, build in builds.items() if dataset not in skip]
     if not all(r[1] == "ok" and r[2] for r in rows):
         log.warning("silver tables not ready for aggregation: %s", [(r[0], r[1], r[2]) for r in rows])
     return spark.createDataFrame(rows, REPORT_SCHEMA)
@@ -285,19 +288,71 @@ def merge_release_into_silver(spark: SparkSession, bronze_dir: str) -> DataFrame
     return merge_releases(spark, bronze_dir)
 
 
+#: Header names of the raw social housing export.
+RAW_HOUSING = ("Arrondissement", "Nombre total de logements financés")
+
+LANDED_SCHEMA = "dataset STRING, status STRING, n_files BIGINT, n_read BIGINT, n_written BIGINT"
+
+#: Manifest sources by the dataset that they bring.
+DATASETS = {"transactions": "dvf", "social_housing": "logement_sociaux", "census": "insee_logement"}
+
+
+def clean_landed_files(spark: SparkSession, files: dict[str, list[str]], root: str) -> DataFrame:
+    """Build the silver tables and the census table from landed files alone; one status row per dataset.
+
+    ``files`` names the landed files of 'transactions' (comma-separated,
+    gzip), 'social_housing' (semicolon-separated) and 'census' (a zip with a
+    semicolon-separated file).  A dataset that fails keeps its old table and
+    stops no other.
+    """
+    def transactions() -> tuple[DataFrame, DataFrame, str]:
+        lines = read_csv_text(spark, files["transactions"], columns=T.TRANSACTION_COLUMNS)
+        return lines, publishable_transactions(lines), "csv"
+
+    def social_housing() -> tuple[DataFrame, DataFrame, str]:
+        records = read_csv_text(spark, files["social_housing"], sep=";")
+        return records, H.clean_housing_rows(records, *RAW_HOUSING), "csv"
+
+    def census() -> tuple[DataFrame, DataFrame, str]:
+        communes = reduce(DataFrame.unionByName, [read_census_zip(spark, f, f"{root}/_census_files") for f in files["census"]])
+        return communes, typed_census(communes), "parquet"
+
+    rows = []
+    for build in (transactions, social_housing, census):
+        dataset = build.__name__
+        n_files = len(files.get(dataset, []))
+        try:
+            if not n_files:
+                raise FileNotFoundError(f"no landed file for {dataset}")
+            read, table, fmt = build()
+            n_read = read.count()
+            _, n_written = write_table(table, f"{root}/{dataset}", fmt)
+            rows.append((dataset, "ok", n_files, n_read, n_written))
+        except Exception as error:  # every failure becomes a status row
+            log.warning("%s could not be built from its landed files: %s", dataset, error)
+            rows.append((dataset, classify_failure(error), n_files, None, None))
+    return spark.createDataFrame(rows, LANDED_SCHEMA)
+
+
 def bronze_to_silver_run(spark: SparkSession, bronze_dir: str, bronze_root: str | None = None) -> DataFrame:
-    """Scheduled run: land every enabled source, then refresh both silver tables; one report of both stages.
+    """Scheduled run: land every enabled source, then refresh silver from what was landed; one report of both stages.
 
-    The refresh reads the bronze area's tables; sources that failed to land
-    leave the bronze tables as they were, so silver is rebuilt from the last
-    complete landing.
+    A dataset whose file is in the landing area, from this run or an earlier
+    one, is built from that file; the others are built from the bronze
+    area's tables.
     """
     landed = land_sources(spark, bronze_dir, bronze_root)
-    refreshed = refresh_silver_tables(spark, bronze_dir)
+    paths = {r["source_key"]: r["path"] for r in landed.collect()}
+    found = {d: [paths[k]] for d, k in DATASETS.items() if k in paths and os.path.exists(posix_path(paths[k]))}
+    root = silver_root(spark, bronze_dir)
+    built = [] if not found else [r for r in clean_landed_files(spark, found, root).collect() if r["dataset"] in found]
+    refreshed = [(r["dataset"], r["status"], r["n_written"], None) for r in built]
+    if not {"transactions", "social_housing"} <= set(found):
+        refreshed += [tuple(r) for r in refresh_silver_tables(spark, bronze_dir, root, skip=tuple(found)).collect()]
+    report = spark.createDataFrame(refreshed, REPORT_SCHEMA)
     return landed.select(F.lit("landing").alias("stage"), F.col("source_key").alias("name"), "status",
                          F.col("n_bytes").alias("n"), "error").unionByName(
-        refreshed.select(F.lit("silver").alias("stage"), F.col("dataset").alias("name"), "status",
-                         F.col("n_rows").alias("n"), "error"))
+        report.select(F.lit("silver").alias("stage"), F.col("dataset").alias("name"), "status", F.col("n_rows").alias("n"), "error"))
 
 
 # ---------------------------------------------------------------- the result in plain SQL
