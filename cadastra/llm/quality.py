@@ -5,9 +5,10 @@ very short or mostly repetition.  For the rest, the transformed statistics of
 every language and source are described by a minimum-covariance-determinant
 estimate: the mean and covariance of the most concentrated part of the
 documents, found by concentration steps (estimate from a subset, measure all
-distances, keep the nearest documents, repeat).  Junk cannot pull this
-estimate towards itself.  A document whose Mahalanobis distance from its group
-is far beyond the usual is rejected.
+distances, keep the nearest documents, repeat).  Equal texts count once in it.
+Junk cannot pull this estimate towards itself as long as more than half of the
+different texts are ordinary ones.  A document whose Mahalanobis distance from
+its group is far beyond the usual is rejected.
 
 Everything is built-in DataFrame functions.  A group may hold most of the
 corpus: its moments and distance limits are aggregates that combine partial
@@ -30,11 +31,12 @@ MOST_REPEATED = 50
 #: nearly constant in a group (no symbols at all, say) would otherwise make any other value infinitely far.
 FEATURES = {"word_length": 0.08, "symbols": 0.08, "dup_lines": 0.3, "repeats": 0.3}
 
-#: Part of a group that its estimate rests on, and concentration steps.
-CORE = 0.75
+#: Part of a group's different texts that its estimate rests on, and concentration steps.  What is not in this
+#: part may be junk, so it is just above one half.
+CORE = 0.55
 STEPS = 4
 
-#: Smaller groups are pooled by language; a pool as small as this rejects nothing.
+#: Groups with fewer different texts are pooled by language; a pool as small as this rejects nothing.
 LEAST_GROUP = 40
 
 #: Squared distances are scaled so that their median is that of a chi-square with four degrees of
@@ -115,17 +117,20 @@ def nearest(measured: DataFrame, part: float) -> DataFrame:
 def robust_distances(points: DataFrame) -> DataFrame:
     """``points`` with their scaled squared distance from the robust estimate of their group.
 
-    ``points`` has a column ``group`` and the columns of ``FEATURES``.  The
-    first subset holds the documents nearest to the medians of their group.
+    ``points`` has the columns ``group`` and ``text_hash`` and those of
+    ``FEATURES``.  Equal texts of a group count once in its estimate.  The first
+    subset holds the texts nearest to the medians of their group.
     """
-    medians = points.groupBy("group").agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"mid_{n}") for n in FEATURES]).withColumnRenamed("group", "of")
+    texts = settled(points.select("group", "text_hash", *FEATURES).distinct())
+    medians = texts.groupBy("group").agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"mid_{n}") for n in FEATURES]).withColumnRenamed("group", "of")
     from_middle = sum((((F.col(n) - F.col(f"mid_{n}")) / F.lit(least)) ** 2 for n, least in FEATURES.items()), F.lit(0.0))
-    measured = points.join(medians, F.col("group") == F.col("of")).withColumn("distance", from_middle).select(*points.columns, "distance")
+    measured = texts.join(medians, F.col("group") == F.col("of")).withColumn("distance", from_middle).select(*texts.columns, "distance")
     for _ in range(STEPS):
-        measured = distances(points, settled(estimate(nearest(measured, CORE))))
+        estimates = settled(estimate(nearest(measured, CORE)))
+        measured = distances(texts, estimates)
     middles = measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle")).withColumnRenamed("group", "of")
     scaled = F.col("distance") * MEDIAN_CHI2 / F.greatest(F.col("middle"), F.lit(1.0))
-    return measured.join(middles, F.col("group") == F.col("of")).withColumn("distance", scaled).drop("of", "middle")
+    return distances(points, estimates).join(middles, F.col("group") == F.col("of")).withColumn("distance", scaled).drop("of", "middle")
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -154,18 +159,18 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
 
 
 def _judged(docs: DataFrame) -> DataFrame:
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row_mark().alias("mark"),
+    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row_mark().alias("mark"), F.xxhash64("text").alias("text_hash"),
                          F.xxhash64(F.lit("language"), "lang").alias("pool"), F.xxhash64("lang", F.lit("source"), "source").alias("kind"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     stats = settled(text_statistics(chosen).drop("text").withColumn("base_failed", failed).withColumns(transformed()))
     passed = stats.where(~F.col("base_failed"))
-    sizes = passed.groupBy("pool", "kind").agg(F.count("*").alias("n"))
+    sizes = passed.groupBy("pool", "kind").agg(F.countDistinct("text_hash").alias("n"))
     grouped = sizes.withColumn("group", F.when(F.col("n") >= LEAST_GROUP, F.col("kind")).otherwise(F.col("pool")))
     grouped = grouped.withColumn("members", F.sum("n").over(Window.partitionBy("group"))).where(F.col("members") >= LEAST_GROUP)
     groups = settled(grouped.select(F.col("pool").alias("of_pool"), F.col("kind").alias("of_kind"), "group"))
     placed = stats.join(groups, (F.col("pool") == F.col("of_pool")) & (F.col("kind") == F.col("of_kind")) & ~F.col("base_failed"), "left")
     shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "mark"]
-    measured = robust_distances(placed.where("group IS NOT NULL").select(*shown, "group", *FEATURES))
+    measured = robust_distances(placed.where("group IS NOT NULL").select(*shown, "group", "text_hash", *FEATURES))
     rest = placed.where("group IS NULL").withColumn("distance", F.lit(None).cast("double"))
     return (measured.select(*shown, "distance").unionByName(rest.select(*shown, "distance"))
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce(F.col("distance"), F.lit(0.0)) <= FARTHEST)))

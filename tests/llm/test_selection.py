@@ -113,6 +113,20 @@ def test_statistics_and_verdicts(spark):
     assert quality.judge_documents(docs.limit(0)).count() == 0
 
 
+def invented_prose(pick: np.random.Generator, n: int, longest: int = 8) -> list[str]:
+    return [" ".join("".join(pick.choice(list("abcdefgh"), pick.integers(2, longest))) for _ in range(pick.integers(60, 200))) for _ in range(n)]
+
+
+@pytest.mark.parametrize("copies", [True, False])
+def test_a_third_of_junk_is_rejected(spark, copies):
+    pick = np.random.default_rng(3)
+    # Invented junk: symbols after each word, as copies of one text or as different texts.
+    junk = [text.replace(" ", " ## $$ ") for text in invented_prose(pick, 100)]
+    texts = invented_prose(pick, 200) + (junk[:1] * 100 if copies else junk)
+    docs = spark.createDataFrame([(i, t, "en", "s", "") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in quality.judge_documents(docs).where("kept").collect()} == set(range(200))
+
+
 def test_license_phrases_and_notices(spark):
     texts = {
         1: "Released Under the MIT License, under the mit-license! CC BY-NC", 2: "apache license, version 2.0", 3: "under the mitlicense", 4: None, 5: "",
