@@ -29,7 +29,9 @@ MOST_REPEATED = 50
 
 #: Transformed statistics, each with the smallest spread that is taken seriously.  Statistics that are
 #: nearly constant in a group (no symbols at all, say) would otherwise make any other value infinitely far.
-FEATURES = {"word_length": 0.08, "symbols": 0.08, "dup_lines": 0.3, "repeats": 0.3}
+#: That of the repeated lines lets a text fail by them alone when they are half of its lines and rare in its group; a
+#: refrain in a short text passes.  Repeated words have a fixed limit of their own.
+FEATURES = {"word_length": 0.08, "symbols": 0.08, "dup_lines": 0.12, "repeats": 0.3}
 
 #: Part of a group's different texts that its estimate rests on, and concentration steps.  What is not in this
 #: part may be junk, so it is just above one half.

@@ -127,6 +127,17 @@ def test_a_third_of_junk_is_rejected(spark, copies):
     assert {r.doc_id for r in quality.judge_documents(docs).where("kept").collect()} == set(range(200))
 
 
+def test_mostly_repeated_lines_are_rejected_and_a_refrain_is_not(spark):
+    pick = np.random.default_rng(4)
+    prose = invented_prose(pick, 200)
+    # An invented page of links: two short lines again and again between lines of their own, so that no three words repeat.
+    links = "\n".join(f"more\nback\npage{i} about topic{i}" for i in range(40))
+    refrain = "\n".join(["sing it once again", *invented_prose(pick, 1), "sing it once again"])
+    docs = spark.createDataFrame([(i, t, "en", "s", "") for i, t in enumerate([*prose, refrain, links])], SCHEMA)
+    got = {r.doc_id: r for r in quality.judge_documents(docs).collect()}
+    assert not got[201].base_failed and {i for i, r in got.items() if r.kept} == set(range(201))
+
+
 def test_license_phrases_and_notices(spark):
     texts = {
         1: "Released Under the MIT License, under the mit-license! CC BY-NC", 2: "apache license, version 2.0", 3: "under the mitlicense", 4: None, 5: "",
