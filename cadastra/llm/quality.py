@@ -8,7 +8,9 @@ documents, found by concentration steps (estimate from a subset, measure all
 distances, keep the nearest documents, repeat).  Equal texts count once in it.
 Junk cannot pull this estimate towards itself as long as more than half of the
 different texts are ordinary ones.  A document whose Mahalanobis distance from
-its group is far beyond the usual is rejected.
+its group is far beyond the usual is rejected.  Documents of a small source are
+measured against their whole language, those of a rare language against the
+whole corpus.
 
 Everything is built-in DataFrame functions.  A group may hold most of the
 corpus: its moments and distance limits are aggregates that combine partial
@@ -17,7 +19,7 @@ results, so no task ever holds a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.llm.documents import read_documents, settled
@@ -38,7 +40,7 @@ FEATURES = {"word_length": 0.08, "symbols": 0.08, "dup_lines": 0.12, "repeats":
 CORE = 0.55
 STEPS = 4
 
-#: Groups with fewer different texts are pooled by language; a pool as small as this rejects nothing.
+#: A source with fewer different texts is measured against its whole language, and a language with fewer against all texts.
 LEAST_GROUP = 40
 
 #: Squared distances are scaled so that their median is that of a chi-square with four degrees of
@@ -116,14 +118,14 @@ def nearest(measured: DataFrame, part: float) -> DataFrame:
     return measured.join(limits, F.col("group") == F.col("of")).where(F.col("distance") <= F.col("limit"))
 
 
-def robust_distances(points: DataFrame) -> DataFrame:
+def robust_distances(points: DataFrame, texts: DataFrame) -> DataFrame:
     """``points`` with their scaled squared distance from the robust estimate of their group.
 
-    ``points`` has the columns ``group`` and ``text_hash`` and those of
-    ``FEATURES``.  Equal texts of a group count once in its estimate.  The first
-    subset holds the texts nearest to the medians of their group.
+    Both tables have a column ``group`` and the columns of ``FEATURES``.  The
+    estimates rest on ``texts``, which holds each different text of a group
+    once.  The first subset holds the texts nearest to the medians of their
+    group.
     """
-    texts = settled(points.select("group", "text_hash", *FEATURES).distinct())
     medians = texts.groupBy("group").agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"mid_{n}") for n in FEATURES]).withColumnRenamed("group", "of")
     from_middle = sum((((F.col(n) - F.col(f"mid_{n}")) / F.lit(least)) ** 2 for n, least in FEATURES.items()), F.lit(0.0))
     measured = texts.join(medians, F.col("group") == F.col("of")).withColumn("distance", from_middle).select(*texts.columns, "distance")
@@ -140,8 +142,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` is true for texts with fewer than 50 words or with more
     than half of their words in repeated windows; these do not take part in
-    the estimates.  ``distance`` is null for them and in groups too small for
-    an estimate, which reject nothing else.  Every row gives one row, also
+    the estimates.  ``distance`` is null for them, and for all documents when
+    the whole corpus has too few different texts for an estimate; then nothing
+    else is rejected.  Every row gives one row, also
     rows that repeat an id; a null lang or source is a group like any other,
     and a null text counts as empty and fails.  Only doc_id, text, lang and
     source are read; other columns may have any name.
@@ -166,14 +169,19 @@ def _judged(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     stats = settled(text_statistics(chosen).drop("text").withColumn("base_failed", failed).withColumns(transformed()))
     passed = stats.where(~F.col("base_failed"))
-    sizes = passed.groupBy("pool", "kind").agg(F.countDistinct("text_hash").alias("n"))
-    grouped = sizes.withColumn("group", F.when(F.col("n") >= LEAST_GROUP, F.col("kind")).otherwise(F.col("pool")))
-    grouped = grouped.withColumn("members", F.sum("n").over(Window.partitionBy("group"))).where(F.col("members") >= LEAST_GROUP)
-    groups = settled(grouped.select(F.col("pool").alias("of_pool"), F.col("kind").alias("of_kind"), "group"))
-    placed = stats.join(groups, (F.col("pool") == F.col("of_pool")) & (F.col("kind") == F.col("of_kind")) & ~F.col("base_failed"), "left")
+    # Words are longer in some languages than in others: only the difference from the language's median counts.
+    lengths = passed.select("pool", "text_hash", "word_length").distinct().groupBy(F.col("pool").alias("of_pool"))
+    usual = settled(lengths.agg(F.percentile_approx("word_length", 0.5, 1000).alias("usual_length")))
+    passed = passed.join(usual, F.col("pool") == F.col("of_pool")).withColumn("word_length", F.col("word_length") - F.col("usual_length"))
+    widening = F.array("kind", "pool", F.lit(0).cast("long"))
+    texts = settled(passed.select(F.explode(widening).alias("group"), "text_hash", *FEATURES).distinct())
+    large = texts.groupBy(F.col("group").alias("large")).agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_GROUP)
+    options = passed.select("pool", "kind").distinct().select(F.col("kind").alias("of_kind"), F.posexplode(widening).alias("width", "option"))
+    groups = settled(options.join(large, F.col("option") == F.col("large")).groupBy("of_kind").agg(F.min_by("option", "width").alias("group")))
     shown = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "mark"]
-    measured = robust_distances(placed.where("group IS NOT NULL").select(*shown, "group", "text_hash", *FEATURES))
-    rest = placed.where("group IS NULL").withColumn("distance", F.lit(None).cast("double"))
+    placed = passed.join(groups, F.col("kind") == F.col("of_kind"), "left").select(*shown, "group", *FEATURES)
+    measured = robust_distances(placed.where("group IS NOT NULL"), texts.join(groups.select("group").distinct(), "group", "left_semi"))
+    rest = placed.where("group IS NULL").select(shown).unionByName(stats.where("base_failed").select(shown)).withColumn("distance", F.lit(None).cast("double"))
     return (measured.select(*shown, "distance").unionByName(rest.select(*shown, "distance"))
             .withColumn("kept", ~F.col("base_failed") & (F.coalesce(F.col("distance"), F.lit(0.0)) <= FARTHEST)))
 

@@ -138,6 +138,16 @@ def test_mostly_repeated_lines_are_rejected_and_a_refrain_is_not(spark):
     assert not got[201].base_failed and {i for i, r in got.items() if r.kept} == set(range(201))
 
 
+def test_junk_in_a_small_source_and_a_rare_language_is_rejected(spark):
+    pick = np.random.default_rng(5)
+    few = invented_prose(pick, 6), invented_prose(pick, 6, longest=20)
+    # Invented junk: symbols after each word of the last text of the small source and of the rare language, whose words are long.
+    rows = [(t, "en", "s") for t in invented_prose(pick, 200)]
+    rows += [(t, lang, source) for texts, lang, source in zip(few, ("en", "fi"), ("small", "s")) for t in [*texts[:5], texts[5].replace(" ", " ## $$ ")]]
+    docs = spark.createDataFrame([(i, *row, "") for i, row in enumerate(rows)], SCHEMA)
+    assert {r.doc_id for r in quality.judge_documents(docs).where("NOT kept").collect()} == {205, 211}
+
+
 def test_license_phrases_and_notices(spark):
     texts = {
         1: "Released Under the MIT License, under the mit-license! CC BY-NC", 2: "apache license, version 2.0", 3: "under the mitlicense", 4: None, 5: "",
