@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +21,10 @@ from cadastra.operators.pinning import pin
 from cadastra.plans import audit as A
 from cadastra.plans import housing as H
 from cadastra.plans import transactions as T
-from cadastra.plans.market import typed_census
+from cadastra.plans.market import CENSUS_COUNTS, typed_census
 from cadastra.settings import area_key, lake_path, posix_path
 from cadastra.sources.bronze import HOUSING, MUTATIONS, read_csv_text, read_table
-from cadastra.sources.census import read_census_zip
+from cadastra.sources.census import COMMUNE, labelled_figures, read_census_zip
 from cadastra.sources.landing import land_sources
 from cadastra.sources.tables import (
     read_all_versions,
@@ -33,7 +32,7 @@ from cadastra.sources.tables import (
     read_version,
     write_table,
 )
-from cadastra.functions import district_suffix_or_null, release_of, to_number
+from cadastra.functions import release_of
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +41,6 @@ LOAD_FAILURES = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "UNRESOLVED_COLUMN", "UNA
                  "FileNotFoundException", "FileNotFoundError", "BadZipFile", "EOFException", "ZipException", "not in GZIP format")
 
 
-class InvalidDistrictCodes(ValueError):
-    """Kept transaction rows carry commune codes without a two-digit district suffix."""
-
-
 def classify_failure(error: BaseException) -> str:
     """'load_failed' for a missing or unreadable input or a missing column, else 'failed'."""
     condition = ""
@@ -69,23 +64,6 @@ def quarantine_root(spark: SparkSession, bronze_dir: str) -> str:
     return lake_path(spark, area_key(bronze_dir), "quarantine")
 
 
-def publishable_transactions(bronze: DataFrame) -> DataFrame:
-    """The silver rows, once no row to keep has a commune code without a two-digit district suffix.
-
-    The check is a filter over the lines in scope, without a shuffle, and
-    runs before anything is written.
-    """
-    scoped = T.normalize_nulls(T.single_lot_sales(T.transaction_text(bronze)), T.TRANSACTION_COLUMNS)
-    priced = scoped.where(to_number(quoted("valeur_fonciere")).isNotNull() & to_number(quoted("surface_reelle_bati")).isNotNull())
-    code = F.coalesce(quoted("code_commune"), F.lit("NULL"))
-    bad = priced.where(district_suffix_or_null(quoted("code_commune")).isNull()).agg(
-        F.count(F.lit(1)).alias("n"), F.min(code).alias("first"), F.max(code).alias("last")).first()
-    if bad["n"]:
-        raise InvalidDistrictCodes(f"{bad['n']} lines to keep have a commune code without a two-digit district suffix "
-                                   f"(from {bad['first']!r} to {bad['last']!r})")
-    return T.clean_transaction_rows(bronze)
-
-
 def _run(dataset: str, build: Callable[[], DataFrame], target: str, fmt: str = "csv") -> tuple:
     try:
         _, n = write_table(build(), target, fmt)
@@ -115,7 +93,7 @@ def refresh_silver_tables(spark: SparkSession, bronze_dir: str | None, root: str
     read_ho = load_housing or (lambda: read_table(spark, bronze_dir, HOUSING))
 
     def transactions() -> DataFrame:
-        return publishable_transactions(read_tx())
+        return T.clean_transaction_rows(read_tx())
 
     def housing() -> DataFrame:
         return H.clean_housing_rows(read_ho(), *housing_columns)
@@ -162,7 +140,7 @@ def silver_readiness(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Run the transactions job: write the silver CSV and return the rows as written."""
-    rows = publishable_transactions(read_table(spark, bronze_dir, MUTATIONS))
+    rows = T.clean_transaction_rows(read_table(spark, bronze_dir, MUTATIONS))
     return _written(spark, rows, f"{silver_root(spark, bronze_dir)}/transactions", T.SILVER_SCHEMA)
 
 
@@ -291,7 +269,7 @@ def merge_release_into_silver(spark: SparkSession, bronze_dir: str) -> DataFrame
 #: Header names of the raw social housing export.
 RAW_HOUSING = ("Arrondissement", "Nombre total de logements financés")
 
-LANDED_SCHEMA = "dataset STRING, status STRING, n_files BIGINT, n_read BIGINT, n_written BIGINT"
+LANDED_SCHEMA = "dataset STRING, status STRING, n_files BIGINT, n_read BIGINT, n_written BIGINT, error STRING"
 
 #: Manifest sources by the dataset that they bring.
 DATASETS = {"transactions": "dvf", "social_housing": "logement_sociaux", "census": "insee_logement"}
@@ -301,20 +279,20 @@ def clean_landed_files(spark: SparkSession, files: dict[str, list[str]], root: s
     """Build the silver tables and the census table from landed files alone; one status row per dataset.
 
     ``files`` names the landed files of 'transactions' (comma-separated,
-    gzip), 'social_housing' (semicolon-separated) and 'census' (a zip with a
-    semicolon-separated file).  A dataset that fails keeps its old table and
-    stops no other.
+    gzip), 'social_housing' (semicolon-separated) and 'census' (zips of
+    semicolon-separated files).  A dataset that fails, also because one of its
+    files is missing, keeps its old table and stops no other.
     """
     def transactions() -> tuple[DataFrame, DataFrame, str]:
         lines = read_csv_text(spark, files["transactions"], columns=T.TRANSACTION_COLUMNS)
-        return lines, publishable_transactions(lines), "csv"
+        return lines, T.clean_transaction_rows(lines), "csv"
 
     def social_housing() -> tuple[DataFrame, DataFrame, str]:
         records = read_csv_text(spark, files["social_housing"], sep=";")
         return records, H.clean_housing_rows(records, *RAW_HOUSING), "csv"
 
     def census() -> tuple[DataFrame, DataFrame, str]:
-        communes = reduce(DataFrame.unionByName, [read_census_zip(spark, f, f"{root}/_census_files") for f in files["census"]])
+        communes = read_census_zip(spark, files["census"], f"{root}/_census_files", columns=[*COMMUNE, *CENSUS_COUNTS])
         return communes, typed_census(communes), "parquet"
 
     rows = []
@@ -327,13 +305,22 @@ def clean_landed_files(spark: SparkSession, files: dict[str, list[str]], root: s
             read, table, fmt = build()
             n_read = read.count()
             _, n_written = write_table(table, f"{root}/{dataset}", fmt)
-            rows.append((dataset, "ok", n_files, n_read, n_written))
+            rows.append((dataset, "ok", n_files, n_read, n_written, None))
         except Exception as error:  # every failure becomes a status row
             log.warning("%s could not be built from its landed files: %s", dataset, error)
-            rows.append((dataset, classify_failure(error), n_files, None, None))
+            rows.append((dataset, classify_failure(error), n_files, None, None, f"{type(error).__name__}: {error}"))
     return spark.createDataFrame(rows, LANDED_SCHEMA)
 
 
+FIGURES_SCHEMA = "CODGEO STRING, LIBGEO STRING, variable STRING, libelle STRING, valeur DOUBLE"
+
+
+def publish_census_figures(spark: SparkSession, archives: list[str], root: str) -> DataFrame:
+    """Write the labelled figures of landed census archives as a table below ``root`` and return it as written."""
+    figures = labelled_figures(spark, archives, f"{root}/_census_files")
+    return _written(spark, figures, f"{root}/census_figures", FIGURES_SCHEMA, "parquet")
+
+
 def bronze_to_silver_run(spark: SparkSession, bronze_dir: str, bronze_root: str | None = None) -> DataFrame:
     """Scheduled run: land every enabled source, then refresh silver from what was landed; one report of both stages.
 
@@ -346,7 +333,7 @@ def bronze_to_silver_run(spark: SparkSession, bronze_dir: str, bronze_root: str
     found = {d: [paths[k]] for d, k in DATASETS.items() if k in paths and os.path.exists(posix_path(paths[k]))}
     root = silver_root(spark, bronze_dir)
     built = [] if not found else [r for r in clean_landed_files(spark, found, root).collect() if r["dataset"] in found]
-    refreshed = [(r["dataset"], r["status"], r["n_written"], None) for r in built]
+    refreshed = [(r["dataset"], r["status"], r["n_written"], r["error"]) for r in built]
     if not {"transactions", "social_housing"} <= set(found):
         refreshed += [tuple(r) for r in refresh_silver_tables(spark, bronze_dir, root, skip=tuple(found)).collect()]
     report = spark.createDataFrame(refreshed, REPORT_SCHEMA)

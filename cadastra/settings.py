@@ -39,6 +39,14 @@ def area_key(bronze_dir: str) -> str:
     return hashlib.sha1(bronze_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
+def mounted_path(path: str) -> str:
+    """``posix_path`` of a folder that tasks write to with ordinary file calls, so it must be one that all executors have mounted."""
+    found = posix_path(path)
+    if "://" in found:
+        raise ValueError(f"files are written to a folder that all executors have mounted, not to {path}")
+    return found
+
+
 def posix_path(path: str) -> str:
     """A local or mounted path from a path or ``file:`` URI (for code that uses the file system directly)."""
     parsed = urllib.parse.urlparse(path)

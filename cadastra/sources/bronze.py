@@ -8,15 +8,22 @@ the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+import csv
+import sys
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from cadastra.operators.cleaning import select_text_columns
 
+# The functions of this module run inside Python tasks; they are shipped by
+# value so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MUTATIONS = "mutations"
 HOUSING = "logements_finances"
 CENSUS = "recensement_logement"
@@ -24,9 +31,6 @@ MANIFEST = "source_manifest"
 PERMITS = "permis_construire"
 RENTS = "loyers_reference"
 
-#: Headers of landed CSV files read at the same time.
-HEADER_READERS = 8
-
 
 def table_path(bronze_dir: str, table: str) -> str:
     """Location of a landed Parquet table inside a bronze area."""
@@ -38,6 +42,27 @@ def read_table(spark: SparkSession, bronze_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(bronze_dir, table))
 
 
+def csv_headers(spark: SparkSession, path: str | list[str], sep: str = ",") -> dict[str, tuple[str, ...]]:
+    """The column names in the header of each CSV file, by its path; a file without lines has none.
+
+    One Spark job reads them all, and no more than the first lines of a file:
+    every file begins a task of its own, which stops after its header.
+    """
+    session = spark.newSession()  # its settings apply to this scan alone
+    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+    text = session.read.text(path)
+    lines = text.selectExpr("input_file_name() AS file", "_metadata.file_block_start AS start", "value")
+
+    def first_record(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        batch = next((b for b in batches if len(b)), None)
+        if batch is not None and batch["start"][0] == 0:
+            record = next((r for r in csv.reader((line + "\n" for line in batch["value"]), delimiter=sep) if r), [])
+            yield pd.DataFrame({"file": batch["file"][:1], "header": [[name.lstrip("\ufeff") for name in record]]})
+
+    found = {unquote(r["file"]): tuple(r["header"]) for r in lines.mapInPandas(first_record, "file STRING, header ARRAY<STRING>").collect()}
+    return {file: found.get(file, ()) for file in sorted(unquote(f) for f in text.inputFiles())}
+
+
 def read_csv_text(
     spark: SparkSession,
     path: str | list[str],
@@ -67,12 +92,10 @@ def read_csv_text(
         return df.withColumnRenamed(first, first.lstrip("\ufeff")) if first is not None and first.startswith("\ufeff") else df
 
     whole = read(path)
-    files = sorted(unquote(f) for f in whole.inputFiles())
     by_header: dict[tuple[str, ...], list[str]] = {}
-    if len(files) > 1:
-        with ThreadPoolExecutor(HEADER_READERS) as pool:
-            for file, header in zip(files, pool.map(lambda f: tuple(read(f).columns), files)):
-                by_header.setdefault(header, []).append(file)
+    if len(whole.inputFiles()) > 1:
+        for file, header in csv_headers(spark, path, sep).items():
+            by_header.setdefault(header, []).append(file)
     parts = [whole] if len(by_header) < 2 else [read(group) for group in by_header.values()]
     if columns is not None:
         parts = [select_text_columns(part, columns) for part in parts]

@@ -38,6 +38,8 @@ def test_empty_table_is_a_header(spark, tmp_path):
     df = spark.createDataFrame([], transactions.SILVER_SCHEMA)
     version, n = write_table(df, str(tmp_path / "t"))
     assert n == 0
+    files = list((tmp_path / "t" / "_versions" / f"v={version}").glob("part-*.csv"))
+    assert files and {f.read_text() for f in files} == {",".join(transactions.SILVER_COLUMNS) + "\n"}
     assert read_version(spark, str(tmp_path / "t"), version, transactions.SILVER_SCHEMA).count() == 0
 
 
@@ -70,17 +72,21 @@ def test_unreadable_district_fails_only_that_dataset(spark, small, tmp_path):
     assert report["transactions"].status == "failed" and "751XX" in report["transactions"].error
     assert report["social_housing"].status == "ok"
     assert bag(read_latest(spark, f"{root}/transactions", transactions.SILVER_SCHEMA).collect()) == before
+    written = [v for v in (tmp_path / "silver" / "transactions" / "_versions").iterdir() if list(v.rglob("part-*"))]
+    assert len(written) == 1  # the failed version holds no data file
 
 
 def test_restart_after_stop_gives_uninterrupted_result(spark, small, tmp_path):
     root = str(tmp_path / "silver")
     area = copy_area(small, tmp_path / "area")
-    group = "refresh-to-stop"
+    group, stopped = "refresh-to-stop", []
 
     def run():
         spark.sparkContext.setJobGroup(group, "refresh stopped midway", interruptOnCancel=True)
         try:
-            silver.refresh_silver_tables(spark, area, root)
+            stopped.extend(r.error for r in silver.refresh_silver_tables(spark, area, root).collect() if r.status != "ok")
+        except Exception as error:
+            stopped.append(str(error))
         finally:
             spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
@@ -91,6 +97,7 @@ def test_restart_after_stop_gives_uninterrupted_result(spark, small, tmp_path):
         time.sleep(0.05)
     spark.sparkContext.cancelJobGroup(group)
     worker.join()
+    assert stopped and "cancelled" in " ".join(stopped).lower()
     silver.refresh_silver_tables(spark, area, root)
     con = duck(area)
     assert_same_bag(read_latest(spark, f"{root}/transactions", transactions.SILVER_SCHEMA),
