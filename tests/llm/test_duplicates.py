@@ -135,6 +135,48 @@ def test_near_duplicate_components_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_components(docs.limit(0)).count() == 0
 
 
+def components_by_hand(texts: list[str]) -> list[int]:
+    """The smallest linked index of each text, from all pairs."""
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in (t.split() for t in texts)]
+    root = list(range(len(texts)))
+    find = lambda i: i if root[i] == i else find(root[i])
+    for i, a in enumerate(sets):
+        for j in range(i):
+            shared = len(a & sets[j])
+            if 100 * shared >= 75 * (len(a) + len(sets[j]) - shared):
+                low, high = sorted((find(i), find(j)))
+                root[high] = low
+    return [find(i) for i in range(len(texts))]
+
+
+def test_large_group_of_short_near_copies_costs_few_comparisons(spark, monkeypatch):
+    # invented copies of one short text, each with edits of its own, so that many are similar to few others; some are cut short
+    pick = random.Random(5)
+    base, texts = [f"w{i}" for i in range(60)], []
+    for i in range(700):
+        copy = base[:60 - pick.choice([0, 0, 0, 5, 12])]
+        for at in pick.sample(range(len(copy)), pick.randint(0, 4)):
+            copy[at] = f"edit{i}-{at}" if i % 5 else f"edit{i % 3}"
+        texts.append(" ".join(copy))
+    compared = []
+    real = near_duplicates.similar_pairs
+    monkeypatch.setattr(near_duplicates, "similar_pairs", lambda pairs, sets: (compared.append(pairs.count()), real(pairs, sets))[1])
+    got = near_duplicates.near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING").repartition(4)).collect()
+    expected = components_by_hand(texts)
+    assert len(set(expected)) > 20
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(expected))
+    assert sum(compared) < 20 * len(texts)
+
+
+def test_long_words_that_power_sums_confuse(spark):
+    # words whose letters follow the parity of the ones in their position, and the opposite word
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    opposite = word.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, " ".join([word] * 60)), (2, " ".join([opposite] * 60))], "doc_id BIGINT, text STRING")
+    assert {r.component_id for r in near_duplicates.near_duplicate_components(docs).collect()} == {1, 2}
+    assert {r.n_removed for r in substring_dedup.repeated_word_digests(docs).collect() if r.doc_id == 2} == {0}
+
+
 def test_chains_and_stars_join_whatever_the_centre(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(60, 50)]
     roots = near_duplicates.components(spark.createDataFrame(edges, "a BIGINT, b BIGINT")).collect()
