@@ -158,9 +158,13 @@ def row_mark() -> Column:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that the quality rules reject; all columns stay."""
-    rejected = _judged(docs).where(~F.col("kept")).select(F.col("mark").alias("rejected")).distinct()
-    return docs.join(rejected, row_mark() == F.col("rejected"), "left_anti")
+    """``docs`` without the rows that the quality rules reject; all columns stay, whatever their names.
+
+    Rows with a null or empty text go.  Repeated rows stay or go together; an
+    empty table stays empty.
+    """
+    rejected = _judged(docs).where(~F.col("kept")).select("mark").distinct()
+    return docs.join(rejected, row_mark() == rejected["mark"], "left_anti")
 
 
 def _judged(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ alone, so equal words have equal hashes wherever they stand.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Bytes hashed together; texts are joined up to this size, longer ones stand alone.
 CHUNK = 1 << 19
 
+#: Sums of powers modulo 2**64 are equal for some words of a thousand letters and more, so longer words have a hash of another kind.
+LONG_WORD = 64
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 MIXER = np.uint64(0xD6E8FEB86659FD93)
 HALF = np.uint64(32)
@@ -79,6 +83,8 @@ def words_of(texts: list[bytes], lower: bool = False) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * power[:-1], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * inverse[starts])
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
     sizes = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
     return Words(data, hashes, starts, ends, np.searchsorted(starts, np.concatenate([[0], np.cumsum(sizes)])))
 
