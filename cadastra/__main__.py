@@ -15,11 +15,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cadastra.plans import audit, building, housing, market, models, prices, releases, silver, transactions
+from cadastra.plans import addresses, audit, building, housing, market, models, places, prices, releases, silver, summaries, transactions
 from cadastra.sources import landing
 from cadastra.streaming import jobs as streams
 
-JOB_MODULES = (transactions, housing, audit, silver, prices, market, building, releases, models, landing, streams)
+JOB_MODULES = (transactions, housing, audit, silver, prices, market, building, places, addresses, releases, summaries, models, landing, streams)
 
 
 def find_job(name: str):

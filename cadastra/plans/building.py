@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra.functions import district_suffix_or_null, is_finite, iso_date, to_integral, to_number
@@ -10,6 +10,7 @@ from cadastra.operators.cleaning import normalize_nulls, null_safe_join, quoted
 from cadastra.operators.ranking import lower_median_position, select_positions
 from cadastra.plans import housing as H
 from cadastra.plans import prices as P
+from cadastra.plans import sqltext as q
 from cadastra.plans import transactions as T
 from cadastra.plans.market import PARIS_DISTRICT_CODE, typed_census
 from cadastra.sources.bronze import CENSUS, MUTATIONS, PERMITS, RENTS, read_table
@@ -76,3 +77,58 @@ def implausible_sale_prices(spark: SparkSession, bronze_dir: str, factor: float
     price, typical = F.col("prix_m2"), F.col("usual_prix_m2")
     far = (F.abs(price) == float("inf")) | (price > factor * typical) | (price * factor < typical)
     return null_safe_join(rows, usual, keys, "left").where(F.coalesce(far, F.lit(False))).select(*T.NATIONAL_COLUMNS, "usual_prix_m2")
+
+
+# ---------------------------------------------------------------- permits before a sale
+
+MONTHS_BEFORE = 24
+
+
+def authorised_before(permits: DataFrame, moments: DataFrame) -> DataFrame:
+    """Permits and dwellings authorised before each (code_commune, day) of ``moments``, since the beginning: n, dwellings.
+
+    The permits are summed by day first, and the running sums go over days,
+    so a commune costs as much as it has days, however many permits it issued.
+    """
+    daily = permits.groupBy("code_commune", "day").agg(F.count(F.lit(1)).alias("n"), F.sum("dwellings").alias("dwellings"))
+    asked = moments.select("code_commune", "day").distinct()
+    both = daily.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    earlier = Window.partitionBy("code_commune").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    sums = both.select("code_commune", "day", "asked", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("n", "dwellings")])
+    return sums.where("asked").drop("asked")
+
+
+def dwellings_authorised_before_sale(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Every single-lot sale with the permits and dwellings authorised in its commune in the 24 months before."""
+    sales = T.clean_transaction_detail_rows(read_table(spark, bronze_dir, MUTATIONS), department=None, with_district=False).select(
+        "code_departement", "code_commune", "date_mutation", "prix_m2", "type_local")
+    permits = valid_permits(read_table(spark, bronze_dir, PERMITS)).select(
+        "code_commune", iso_date(quoted("date_autorisation")).alias("day"), to_integral("nombre_logements_crees", "bigint").alias("dwellings"))
+    days = sales.where("code_commune IS NOT NULL AND date_mutation IS NOT NULL").select("code_commune", "date_mutation").distinct()
+    ends = days.select("code_commune", "date_mutation", F.explode(F.array("date_mutation", F.add_months("date_mutation", -MONTHS_BEFORE))).alias("day"))
+    sums = authorised_before(permits.where("code_commune IS NOT NULL AND day IS NOT NULL"), ends)
+    reached = null_safe_join(ends, sums, ["code_commune", "day"], "left")
+    # sums only grow, so the later end of the period has the larger ones, whatever the order of the two rows
+    gained = reached.groupBy("code_commune", "date_mutation").agg(*[
+        (F.max_by(c, "day") - F.min_by(c, "day")).cast("long").alias(name) for c, name in (("n", "n_permis"), ("dwellings", "logements_autorises"))])
+    return null_safe_join(sales, gained, ["code_commune", "date_mutation"], "left")
+
+
+_PERMIT_COLUMNS = ["type_permis", "etat", "date_autorisation", "code_commune", "nature_projet", "type_logement",
+                   "nombre_logements_crees", "nombre_logements_demolis", "surface_habitation_creee"]
+
+DWELLINGS_AUTHORISED_BEFORE_SALE_SQL = f"""WITH permits AS (
+  SELECT code_commune AS code, {q.iso_date('date_autorisation')} AS day, {q.integral(q.num('nombre_logements_crees'), 'BIGINT')} AS crees
+  FROM (SELECT DISTINCT identifiant_permis, {", ".join(f"{q.tok(c)} AS {c}" for c in _PERMIT_COLUMNS)} FROM permis_construire) p
+  WHERE etat IS NULL OR lower(strip_accents(trim(etat))) <> 'annule'),
+sales AS (
+  SELECT code_departement, code_commune, {q.iso_date('date_mutation')} AS date_mutation,
+         {q.unit_price('n_valeur_fonciere', 'n_surface_reelle_bati')} AS prix_m2, type_local
+  FROM ({T.DISTINCT_TRANSACTIONS_SQL}) d
+  WHERE nature_mutation = 'Vente' AND n_nombre_lots = 1 AND n_valeur_fonciere IS NOT NULL AND n_surface_reelle_bati IS NOT NULL),
+counted AS (
+  SELECT code_commune, date_mutation, count(code) AS n, coalesce(sum(crees), 0) AS crees
+  FROM (SELECT DISTINCT code_commune, date_mutation FROM sales WHERE code_commune IS NOT NULL AND date_mutation IS NOT NULL) s
+  LEFT JOIN permits ON code = code_commune AND day < date_mutation AND day >= date_mutation - INTERVAL {MONTHS_BEFORE} MONTH
+  GROUP BY ALL)
+SELECT s.*, n AS n_permis, CAST(crees AS BIGINT) AS logements_autorises FROM sales s LEFT JOIN counted c USING (code_commune, date_mutation)"""

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["mutations", "logements_finances", "recensement_logement", "source_manifest"]
+TABLES = ["mutations", "logements_finances", "recensement_logement", "source_manifest", "permis_construire"]
 
 
 def duck(area: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from cadastra.plans import audit, housing, market, prices, releases, silver, transactions
+from cadastra.plans import addresses, audit, building, housing, market, places, prices, releases, silver, transactions
 from tests.support import assert_matches_sql, duck
 
 JOBS = [
@@ -43,6 +43,10 @@ JOBS = [
     (releases.cross_release_repeats, releases.CROSS_RELEASE_REPEATS_SQL),
     (silver.transactions_rejects, audit.TRANSACTIONS_REJECTS_SQL),
     (silver.housing_rejects, housing.HOUSING_REJECTS_SQL),
+    (places.price_m2_by_distance_to_social_housing, places.PRICE_M2_BY_DISTANCE_TO_SOCIAL_HOUSING_SQL),
+    (places.busy_sale_areas, places.BUSY_SALE_AREAS_SQL),
+    (building.dwellings_authorised_before_sale, building.DWELLINGS_AUTHORISED_BEFORE_SALE_SQL),
+    (addresses.match_programmes_to_sales, addresses.MATCH_PROGRAMMES_TO_SALES_SQL),
 ]
 
 # Jobs built on the Paris silver rows: they fail as a whole when a kept row
