@@ -24,10 +24,14 @@ def is_cancelled(state: Column) -> Column:
     return F.coalesce(F.lower(state).rlike(CANCELLED_PATTERN), F.lit(False))
 
 
+def standing_permits(permits: DataFrame) -> DataFrame:
+    """Permit records that were not cancelled, repeats included, missing-value tokens made null."""
+    return normalize_nulls(permits).where(~is_cancelled(quoted("etat")))
+
+
 def valid_permits(permits: DataFrame) -> DataFrame:
     """Distinct permit records that were not cancelled, missing-value tokens made null."""
-    rows = normalize_nulls(permits)
-    return rows.where(~is_cancelled(quoted("etat"))).distinct()
+    return standing_permits(permits).distinct()
 
 
 def new_build_vs_social_housing_by_district(spark: SparkSession, bronze_dir: str) -> DataFrame:

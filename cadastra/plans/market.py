@@ -68,6 +68,16 @@ def district_prices(silver: DataFrame) -> DataFrame:
     return sales_and_median(silver, ["Arrondissement"]).select("Arrondissement", "n_sales", "median_prix_m2")
 
 
+def housing_profile(census: DataFrame, records: DataFrame, sales: DataFrame) -> DataFrame:
+    """The profile of each census district, from the census and the rows of both silver tables."""
+    stock = census_districts(census).select("Arrondissement", "logements")
+    housing = H.housing_by_district(records).select("Arrondissement", "total_logements")
+    out = stock.join(housing, "Arrondissement", "left").join(district_prices(sales), "Arrondissement", "left")
+    per_1000 = F.when(F.col("logements") != 0, F.lit(1000.0) * F.col("total_logements") / F.col("logements"))
+    return out.select("Arrondissement", "logements", "total_logements", per_1000.alias("financed_per_1000"),
+                      F.coalesce(F.col("n_sales"), F.lit(0)).cast("long").alias("n_sales"), "median_prix_m2")
+
+
 # ---------------------------------------------------------------- queries
 
 def load_census_housing(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -91,14 +101,8 @@ def social_housing_vs_price_by_district(spark: SparkSession, bronze_dir: str) ->
 
 def district_housing_profile(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """One row per census district: dwellings, financed social dwellings and sale prices."""
-    census = census_districts(read_table(spark, bronze_dir, CENSUS)).select("Arrondissement", "logements")
-    housing = H.housing_by_district(H.kept_records(read_table(spark, bronze_dir, HOUSING))) \
-        .select("Arrondissement", "total_logements")
-    prices = district_prices(T.clean_transaction_rows(read_table(spark, bronze_dir, MUTATIONS)))
-    out = census.join(housing, "Arrondissement", "left").join(prices, "Arrondissement", "left")
-    per_1000 = F.when(F.col("logements") != 0, F.lit(1000.0) * F.col("total_logements") / F.col("logements"))
-    return out.select("Arrondissement", "logements", "total_logements", per_1000.alias("financed_per_1000"),
-                      F.coalesce(F.col("n_sales"), F.lit(0)).cast("long").alias("n_sales"), "median_prix_m2")
+    return housing_profile(read_table(spark, bronze_dir, CENSUS), H.kept_records(read_table(spark, bronze_dir, HOUSING)),
+                           T.clean_transaction_rows(read_table(spark, bronze_dir, MUTATIONS)))
 
 
 def sales_per_thousand_dwellings(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -159,12 +163,16 @@ def repeat_sales(bronze: DataFrame) -> DataFrame:
 
 
 def repeat_sales_pairs(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Each sale of a parcel paired with the sale just before it (by date, then transaction id).
+    """Each sale of a parcel paired with the sale just before it (by date, then transaction id)."""
+    return paired_sales(repeat_sales(read_table(spark, bronze_dir, MUTATIONS)))
+
+
+def paired_sales(sales: DataFrame) -> DataFrame:
+    """The pairs of successive sales among the rows of ``repeat_sales``.
 
     The pairing is skew-safe: a parcel sold very often is spread over many
     tasks (``cadastra.operators.sequence``).
     """
-    sales = repeat_sales(read_table(spark, bronze_dir, MUTATIONS))
     prev = previous_in_order(sales, "id_parcelle", ["date", "id_mutation"], ["price"])
     return prev.where(F.col("prev_id_mutation").isNotNull()).select(
         "id_parcelle", F.col("prev_id_mutation").alias("id_mutation_prev"), F.col("id_mutation").alias("id_mutation_next"),
