@@ -6,8 +6,10 @@ dimension, so that both sides get bytes in proportion to their shards, until
 every leaf is one shard of the target size.  Documents that are alike in
 language, source, length and age thus end up together.
 
-Equal texts form a group that moves as one point; only a group too large for
-that (a good part of a shard) is dealt out in parts.  A level of the tree
+Equal texts form a group that moves as one point.  Large groups (a good part
+of a shard) are placed first, each whole in the shard with the most room, and
+the tree deals out what is left by the room of its shards.  Only a group that
+fits in no shard is dealt out in parts.  A level of the tree
 takes two passes over the points: bytes are summed in the bins of every
 dimension, for all cells at once, and only these sums reach the driver.  The
 bin that holds the median is cut by a hash of the text, in a second pass.
@@ -28,7 +30,7 @@ ROW_BYTES = 8
 #: Bins of a dimension; a cell sends at most so many sums for each dimension to the driver.
 BINS = 1_000
 
-#: A group of equal texts stays whole up to this part of a shard.
+#: A group of equal texts is placed before the tree is grown from this part of a shard on, so there are at most 16 for each shard.
 LARGEST_PART = 1 / 16
 
 #: Documents of a shard numbered together, on average.
@@ -61,8 +63,26 @@ def name_positions(rows: DataFrame, name: str) -> DataFrame:
     return sized.select(F.col(name).alias(f"{name}_value"), (middle / F.sum("bytes").over(Window.partitionBy())).alias(f"{name}_at"))
 
 
-def cut_cells(points: DataFrame, cells: list[Cell]) -> None:
-    """Cut every cell at the weighted median of its widest dimension, in proportion to the shards on both sides."""
+def place_large_groups(sizes: dict[int, int], shards: int, share: float, limit: float, part: int) -> tuple[list[tuple], list[float]]:
+    """Where large groups go: rows (group, parts, shard), and the room that is left in each shard.
+
+    The largest come first.  A group goes whole to the emptiest shard unless
+    that would hold more than ``limit`` then; in this case it has no shard and
+    is dealt out in parts of at most ``part`` bytes.
+    """
+    filled, rows = [0] * shards, []
+    for group, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+        emptiest = min(range(shards), key=filled.__getitem__)
+        if filled[emptiest] + size <= limit:
+            filled[emptiest] += size
+            rows.append((group, 1, emptiest))
+        else:
+            rows.append((group, -(-size // part), None))
+    return rows, [max(share - size, 0.0) for size in filled]
+
+
+def cut_cells(points: DataFrame, cells: list[Cell], room: list[float]) -> None:
+    """Cut every cell at the weighted median of its widest dimension, in proportion to the room of the shards on both sides."""
     bins = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("bin")) for d in DIMENSIONS]))
     sums = points.select("cell", "bytes", bins.alias("at")).groupBy("cell", "at.dimension", "at.bin").agg(F.sum("bytes").alias("bytes"))
     filled: dict[int, dict[str, dict[int, int]]] = {}
@@ -74,7 +94,8 @@ def cut_cells(points: DataFrame, cells: list[Cell]) -> None:
             continue
         by_bin = filled[cell.first]
         cell.dimension = max(DIMENSIONS, key=lambda d: max(by_bin[d]) - min(by_bin[d]))
-        missing = sum(by_bin[cell.dimension].values()) * (cell.shards // 2) / cell.shards
+        middle, end = cell.first + cell.shards // 2, cell.first + cell.shards
+        missing = sum(by_bin[cell.dimension].values()) * sum(room[cell.first:middle]) / (sum(room[cell.first:end]) or 1.0)
         for cell.bin, size in sorted(by_bin[cell.dimension].items()):
             if size >= missing:
                 break
@@ -96,12 +117,12 @@ def cut_cells(points: DataFrame, cells: list[Cell]) -> None:
             cell.part = (number + 1) / BINS
 
 
-def grow_tree(points: DataFrame, shards: int) -> Cell:
-    """Cut level by level until each leaf is one shard."""
-    root = Cell(0, shards)
+def grow_tree(points: DataFrame, room: list[float]) -> Cell:
+    """Cut level by level until each leaf is one shard; ``room`` has the bytes that each shard can still take."""
+    root = Cell(0, len(room))
     level = [root]
     while level := [c for c in level if c.shards > 1]:
-        cut_cells(points.withColumn("cell", leaf_of(root)), level)
+        cut_cells(points.withColumn("cell", leaf_of(root)), level, room)
         for cell in level:
             half = cell.shards // 2
             cell.sides = [Cell(cell.first, half), Cell(cell.first + half, cell.shards - half)]
@@ -125,8 +146,8 @@ def leaf_of(cell: Cell) -> Column:
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Shard of every document: doc_id, size, text_crc32, shard, slot.
 
-    Shards are numbered from 0 and hold nearly the same bytes; ``slot``
-    numbers the documents of a shard from 0 without gaps.  ``size`` is the
+    Shards are numbered from 0 and hold nearly the same bytes; equal texts
+    share a shard unless they fit in none together.  ``slot`` numbers the documents of a shard from 0 without gaps.  ``size`` is the
     text's UTF-8 length plus 8; a null text has no bytes and the checksum 0.
     Every row gives one row, also rows that repeat an id.  A null lang,
     source or id lies at an end of its dimension.  An empty table gives an
@@ -142,11 +163,14 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     totals = rows.agg(F.coalesce(F.sum("size"), F.lit(0)).alias("bytes"), F.coalesce(F.min("doc_id"), F.lit(0)).alias("low"),
                       F.coalesce(F.max("doc_id"), F.lit(0)).alias("high"), F.coalesce(F.max("size"), F.lit(1)).alias("longest"),
                       F.count("*").alias("n")).first()
-    largest = max(1, int(totals.bytes / shards * LARGEST_PART))
-    large = rows.groupBy("group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > largest).select(
-        F.col("group").alias("large_group"), F.ceil(F.col("bytes") / largest).alias("parts"))
-    parted = (rows.join(large, F.col("group") == F.col("large_group"), "left")
+    share = totals.bytes / shards
+    largest = max(1, int(share * LARGEST_PART))
+    sizes = rows.groupBy("group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > largest).collect()
+    placed_first, room = place_large_groups({r["group"]: r["bytes"] for r in sizes}, shards, share, max(share, totals.longest), largest)
+    large = docs.sparkSession.createDataFrame(placed_first, "large_group BIGINT, parts BIGINT, whole_in INT")
+    spread = (rows.join(F.broadcast(large), F.col("group") == F.col("large_group"), "left")
               .withColumn("part", F.coalesce(F.pmod(F.col("mark"), F.col("parts")), F.lit(0))).drop("large_group", "parts"))
+    whole, parted = spread.where("whole_in IS NOT NULL"), spread.where("whole_in IS NULL")
     grouped = parted.groupBy("group", "part").agg(F.sum("size").alias("bytes"), F.min(F.struct("doc_id", "source", "lang", "size")).alias("least"))
     langs, sources = name_positions(rows, "lang"), name_positions(rows, "source")
     binned = [F.floor(F.col("lang_at") * BINS).alias("lang"), F.floor(F.col("source_at") * BINS).alias("source"),
@@ -154,10 +178,12 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
               F.coalesce(F.floor((F.col("least.doc_id") - totals.low) / F.lit(float(totals.high - totals.low + 1)) * BINS), F.lit(0)).alias("id")]
     points = settled(grouped.join(langs, F.col("least.lang").eqNullSafe(F.col("lang_value")))
                  .join(sources, F.col("least.source").eqNullSafe(F.col("source_value"))).select("group", "part", "bytes", *binned))
-    tree = grow_tree(points, shards)
+    tree = grow_tree(points, room)
     placed = points.select(F.col("group").alias("of"), F.col("part").alias("of_part"), leaf_of(tree).cast("int").alias("shard"))
     dealt = parted.join(placed, (F.col("group") == F.col("of")) & (F.col("part") == F.col("of_part")))
-    return number_slots(dealt.select("doc_id", "size", "text_crc32", "mark", "shard"), max(1, totals.n // shards // NUMBERED_TOGETHER))
+    columns = ["doc_id", "size", "text_crc32", "mark"]
+    everything = dealt.select(*columns, "shard").union(whole.select(*columns, F.col("whole_in").alias("shard")))
+    return number_slots(everything, max(1, totals.n // shards // NUMBERED_TOGETHER))
 
 
 def number_slots(dealt: DataFrame, blocks: int) -> DataFrame:

@@ -43,6 +43,25 @@ def test_shards_are_even_and_numbered(spark, odd_docs):
     assert sharding.shard_documents(docs.limit(0), 6).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_fit_in_none(spark):
+    # Invented copies: groups of a twentieth to nine tenths of a shard, and one of nearly two shards.
+    rows = [(i, f"one of its own {i} " * 5) for i in range(1_500)]
+    for group, copies in enumerate((1_200, 600, 400, 250, 120, 60, 30)):
+        rows += [(10_000 * (group + 1) + i, f"copied text number {group} " * 4) for i in range(copies)]
+    docs = spark.createDataFrame([(i, text, "en", "web") for i, text in rows], "doc_id BIGINT, text STRING, lang STRING, source STRING").repartition(6)
+    got = sharding.shard_documents(docs, 6).collect()
+    assert len(got) == len(rows)
+    sizes, shards_of, bytes_of = Counter(), {}, Counter()
+    for r in got:
+        sizes[r.shard] += r.size
+        bytes_of[r.text_crc32] += r.size
+        shards_of.setdefault(r.text_crc32, set()).add(r.shard)
+    share = sum(sizes.values()) / 6
+    assert max(sizes.values()) <= 1.1 * share and min(sizes.values()) >= 0.9 * share
+    split = [text for text, shards in shards_of.items() if len(shards) > 1]
+    assert split == [text for text, size in bytes_of.items() if size > share] and len(split) == 1
+
+
 def targets_by_hand(sizes: dict) -> dict:
     """Share by weight; cut the sources above three times their size; share what is left among the others; repeat."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
