@@ -5,23 +5,16 @@ gives the whole signature: the hashes are split into bins by their first bits
 and the smallest of each bin is kept; an empty bin borrows from another one,
 in an order that is fixed for each bin.  Bands of the signature form buckets.
 
-Documents with equal sets are one node.  In each bucket the most central
-member (the one that meets others in the most places) is compared with all
-others: a star, so a bucket costs as many comparisons as it has members.
-Pairs whose sketches (a bit of each bin) differ too much are left out; full
-sets decide whether the others are linked, and linked nodes form components.
-
-A star may leave members in different components.  If the group is small, they
-are compared with each other, by their sketches first.  A large group is split:
-two of its members can only be similar if they share a shingle that the centre
-lacks, for what they share within the centre is too little, or it would link both
-to it.  So members meet again at such shingles, each group with a star of its
-own, until every group is small or in one component.  Copies with edits of their own part at once,
-since few others have the same edit.  The reasoning needs a centre that is not
-larger than the members; those few for which that matters meet in a group of
-their own, whose centre is its smallest member.  A member is thus compared with
-few others, whatever the size of its group.  The splitting ends when two turns in a row have found
-no link.
+Documents with equal sets are one node.  Members of a bucket are compared by
+their sketches (a bit of each bin) first.  What may be similar is connected to
+groups, and within each group full sets decide which members are linked; linked
+nodes form components.
+
+A task compares the members of a group in place and gives only as many links as
+connect them, so rows grow with the members of a group and not with its pairs.
+A group too large for one task is cut into parts, and any two parts meet in some
+task: no two members of a bucket or a group are left uncompared unless they are
+connected already.
 """
 
 from __future__ import annotations
@@ -35,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm.documents import read_documents, settled
+from cadastra.llm.documents import read_documents, settled, shuffle_partitions
 from cadastra.llm.wordhash import chunks, mixed, sequences, words_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,11 +49,9 @@ BAND = 4
 SKETCH_LIMIT = 0.125
 SKETCH_SPREAD = 1.82
 
-#: Members that one centre leaves apart are compared with each other in groups of at most so many.
-SMALL_GROUP = 16
-
-#: The groups are split further until so many turns in a row have found no link.
-IDLE_TURNS = 2
+#: What one task compares: so many sketches, or full sets of so many shingles in all (32 MB).
+SKETCHES_AT_ONCE = 20_000
+SHINGLES_AT_ONCE = 4_000_000
 
 _BORROW = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
 _BAND_SALT = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
@@ -130,14 +121,19 @@ def set_signatures(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
-    """node, shingles: the full set of each document."""
+    """group, node, size, sketch, shingles: the full set of each document with words; ``docs`` has doc_id, text and group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in chunks(batch["text"]):
-                sets = pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(texts)), sets], ["node", "shingles"])
+                sets = shingle_sets(texts)
+                filled = [i for i, s in enumerate(sets) if len(s)]
+                rows, sets = pa.array([first + i for i in filled], pa.int64()), [sets[i] for i in filled]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["group"].take(rows), batch["doc_id"].take(rows), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([sketch(signature(s)) for s in sets], pa.list_(pa.int64())), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    ["group", "node", "size", "sketch", "shingles"])
 
-    return docs.mapInArrow(run, "node BIGINT, shingles ARRAY<BIGINT>")
+    return docs.mapInArrow(run, "group BIGINT, node BIGINT, size BIGINT, sketch ARRAY<BIGINT>, shingles ARRAY<BIGINT>")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -165,112 +161,99 @@ def components(edges: DataFrame) -> DataFrame:
             return settled(roots.join(least, F.col("root") == F.col("of")).select("node", F.col("least").alias("root")))
 
 
-def may_be_similar() -> Column:
-    """Whether a member and a centre can be linked at all, by the sizes of their sets and by their sketches."""
-    smaller, larger = F.least("size", "centre_size"), F.greatest("size", "centre_size")
-    differing = sum((F.bit_count(F.get("sketch", i).bitwiseXOR(F.get("centre_sketch", i))) for i in range(BINS // 64)), F.lit(0))
-    limit = SKETCH_LIMIT + SKETCH_SPREAD / F.sqrt(F.least(smaller, F.lit(BINS)))
+def may_be_similar(size: int, bits: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Whether a set can be linked with each of others at all, by their sizes and sketches."""
+    smaller, larger = np.minimum(size, sizes), np.maximum(size, sizes)
+    differing = np.bitwise_count(sketches ^ bits).sum(axis=1, dtype=np.int64)
+    limit = SKETCH_LIMIT + SKETCH_SPREAD / np.sqrt(np.minimum(smaller, BINS))
     return (100 * smaller >= SIMILAR * larger) & (differing <= BINS * limit)
 
 
-def sets_of(rows: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """The sets of the nodes in ``columns`` of a written table; few nodes are broadcast, so that no other set is shuffled."""
-    wanted = rows.select(F.explode(F.array(*columns)).alias("wanted")).distinct()
-    return sets.join(wanted, F.col("node") == F.col("wanted"), "left_semi")
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough for a link."""
-    pairs = settled(pairs)
-    sets = sets_of(pairs, sets, "a", "b")
-    first, second = sets.select(F.col("node").alias("x"), F.col("shingles").alias("of_a")), sets.select(F.col("node").alias("y"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(first, F.col("a") == F.col("x")).join(second, F.col("b") == F.col("y"))
-            .where(100 * shared >= SIMILAR * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b"))
+def are_similar(one: np.ndarray, others: list[np.ndarray], marks: np.ndarray) -> np.ndarray:
+    """Whether a set is similar enough to each of others for a link; ``marks`` has a zero for every shingle number."""
+    sizes = np.array([len(s) for s in others])
+    marks[one] = 1
+    shared = np.add.reduceat(marks[np.concatenate(others)], np.cumsum(sizes) - sizes, dtype=np.int64)
+    marks[one] = 0
+    return 100 * shared >= SIMILAR * (len(one) + sizes - shared)
 
 
-def met_centres(state: DataFrame) -> DataFrame:
-    """Every member with the centre of its place: its smallest member or the one with the highest score.
+def first_linked(sizes: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray] | None, marks: np.ndarray | None) -> np.ndarray:
+    """For each member of a group the first one that it is connected with; without ``sets`` sketches alone decide.
 
-    Places of one group that have the same centre become one group again.
+    A member is compared only with those that nothing has reached yet.
     """
-    order = F.struct(F.when(F.col("smallest"), -F.col("size")).otherwise(F.col("score")).alias("first"), "score", (-F.col("node")).alias("least"), "root", "size", "sketch")
-    centres = state.groupBy("group", "place", "smallest").agg(F.max(order).alias("top")).select(
-        F.col("group").alias("in_group"), F.col("place").alias("in_place"), F.col("smallest").alias("by_size"), (-F.col("top.least")).alias("centre"),
-        F.col("top.root").alias("centre_root"), F.col("top.size").alias("centre_size"), F.col("top.sketch").alias("centre_sketch"))
-    same = (F.col("group") == F.col("in_group")) & (F.col("place") == F.col("in_place")) & (F.col("smallest") == F.col("by_size"))
-    return (state.join(centres, same).where("node != centre").withColumn("group", F.xxhash64("group", "centre", "smallest"))
-            .drop("place", "smallest", "in_group", "in_place", "by_size").dropDuplicates(["group", "node"]))
-
-
-def pairs_within(met: DataFrame) -> DataFrame:
-    """Pairs (a, b) of members of one group that are in different components and may be similar."""
-    centre = met.select(F.col("group").alias("in_group"), F.col("node").alias("other"), F.col("root").alias("other_root"),
-                        F.col("size").alias("centre_size"), F.col("sketch").alias("centre_sketch"))
-    members = met.select("group", "node", "root", "size", "sketch")
-    met_twice = members.join(centre, (F.col("group") == F.col("in_group")) & (F.col("node") > F.col("other")) & (F.col("root") != F.col("other_root")) & may_be_similar())
-    return met_twice.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
-
-
-def parted(met: DataFrame, sets: DataFrame) -> DataFrame:
-    """Where members of large groups in several components can still meet: at shingles that their centre lacks.
-
-    A member has to share some shingles with any similar one; of those outside
-    the centre only as many are needed, lowest hashes first, as to include one
-    that is shared.
+    first, waiting = np.arange(len(sizes)), np.arange(len(sizes))
+    while len(waiting) > 1:
+        start, waiting = waiting[0], waiting[1:]
+        reached = [start]
+        while reached and len(waiting):
+            one = reached.pop()
+            linked = may_be_similar(sizes[one], sketches[one], sizes[waiting], sketches[waiting])
+            if sets is not None and linked.any():
+                linked[linked] = are_similar(sets[one], [sets[i] for i in waiting[linked]], marks)
+            first[waiting[linked]] = start
+            reached.extend(waiting[linked])
+            waiting = waiting[~linked]
+    return first
+
+
+def dealt(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
+    """``rows`` (a written table) with a column ``task``: any two rows of a group share a task, and none gets much more than ``limit``."""
+    weights = rows.groupBy("group").agg(F.sum(weight).alias("weight"))
+    total = weights.agg(F.sum("weight")).first()[0] or 0
+    tasks = max(total // limit + 1, shuffle_partitions(rows.sparkSession))
+    large = weights.where(F.col("weight") > limit).select(F.col("group").alias("of"), F.ceil(2 * F.col("weight") / limit).alias("parts"))
+    part = F.pmod(F.xxhash64("node"), "parts")
+    meetings = F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: other != part),
+                           lambda other: F.xxhash64("group", F.least(part, other), F.greatest(part, other)))
+    together = F.array(F.pmod(F.xxhash64("group"), F.lit(tasks)))
+    return (rows.join(F.broadcast(large), F.col("group") == F.col("of"), "left")
+            .withColumn("task", F.explode(F.when(F.col("parts").isNull(), together).otherwise(meetings))).drop("of", "parts"))
+
+
+def connecting_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect what is linked within each group of a task.
+
+    ``rows`` has task, group, node, size and sketch; with a column ``shingles``
+    full sets decide, else sketches alone.
     """
-    sets, left = sets_of(met, sets, "node", "centre"), met
-    own, others = sets.select(F.col("node").alias("x"), "shingles"), sets.select(F.col("node").alias("y"), F.col("shingles").alias("of_centre"))
-    left = left.join(own, F.col("node") == F.col("x")).join(others, F.col("centre") == F.col("y")).withColumn("outside", F.array_except("shingles", "of_centre"))
-    partner = F.greatest(F.col("least"), F.ceil(F.col("size") * SIMILAR / 100))
-    inside = F.col("size") - F.size("outside")
-    needed = F.ceil(SIMILAR * (F.col("size") + partner) / (100 + SIMILAR) - 1e-9) - inside
-    kept = F.greatest(F.size("outside") - F.greatest(needed, F.lit(1)) + 1, F.lit(0)).cast("int")
-    shingles = F.transform(F.slice("outside", F.lit(1), kept), lambda x: F.struct(x.alias("place"), F.lit(False).alias("smallest")))
-    within = F.when((needed <= 0) & ((F.col("size") < F.col("centre_size")) | (F.col("root") != F.col("centre_root"))),
-                    F.array(F.struct(F.lit(0).cast("long").alias("place"), F.lit(True).alias("smallest"))))
-    places = left.select("group", "node", "root", F.explode(F.concat(shingles, F.coalesce(within, F.slice(shingles, 1, 0)))).alias("at"))
-    places = places.select("group", "at.place", "at.smallest", "node", "root")
-    open_ = (places.groupBy("group", "place", "smallest").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-             .select(F.col("group").alias("g"), F.col("place").alias("p"), F.col("smallest").alias("s")))
-    kept = places.join(open_, (F.col("group") == F.col("g")) & (F.col("place") == F.col("p")) & (F.col("smallest") == F.col("s")), "left_semi")
-    known = met.select(F.col("node").alias("known"), "size", "sketch", "score").dropDuplicates(["known"])
-    return kept.join(known, F.col("node") == F.col("known")).select("group", "place", "smallest", "node", "size", "sketch", "score", "root")
-
-
-def link_nodes(members: DataFrame, sets: DataFrame) -> DataFrame | None:
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("group", "ascending"), ("node", "ascending")]).combine_chunks()
+        groups, nodes, sizes = (table[name].to_numpy() for name in ("group", "node", "size"))
+        sketches = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
+        sets = marks = None
+        if "shingles" in table.column_names:
+            known, numbers = np.unique(table["shingles"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+            sets, marks = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(known), np.uint8)
+        first = np.arange(len(nodes))
+        edges = np.flatnonzero(np.diff(groups)) + 1
+        for low, high in zip([0, *edges], [*edges, len(nodes)]):
+            first[low:high] = low + first_linked(sizes[low:high], sketches[low:high], sets and sets[low:high], marks)
+        linked = nodes != nodes[first]
+        return pa.table({"a": nodes[linked], "b": nodes[first][linked]})
+
+    return rows.groupBy("task").applyInArrow(run, "a BIGINT, b BIGINT").distinct()
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents with similar full sets that connect all such documents among those that ``pairs`` connect."""
+    groups = components(pairs).select(F.col("node").alias("of"), F.col("root").alias("group"))
+    sets = settled(full_sets(docs.join(groups, F.col("doc_id") == F.col("of")).select("doc_id", "text", "group")))
+    return connecting_pairs(dealt(sets, F.col("size"), SHINGLES_AT_ONCE))
+
+
+def link_nodes(members: DataFrame, docs: DataFrame) -> DataFrame | None:
     """Components of the nodes that share a bucket: node, root; None if no two are linked.
 
-    ``members`` has a row (bucket, node, size, sketch) for every node of a
-    bucket with at least two; ``sets`` has the full set of each of these
-    nodes.
+    ``members`` is a written table with a row (group, node, size, sketch) for
+    every node of a bucket with at least two; ``docs`` has the texts.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).withColumnRenamed("bucket", "of")
-    scores = members.join(sizes, F.col("bucket") == F.col("of")).groupBy("node").agg(F.sum("n").alias("score")).withColumnRenamed("node", "scored")
-    state = members.join(scores, F.col("node") == F.col("scored")).select(
-        F.lit(0).cast("long").alias("group"), F.col("bucket").alias("place"), F.lit(False).alias("smallest"), "node", "size", "sketch", "score", F.col("node").alias("root"))
-    state, links, roots, idle = settled(state), None, None, 0
-    while idle < IDLE_TURNS and not state.isEmpty():
-        met = settled(met_centres(state))
-        pairs = met.where((F.col("root") != F.col("centre_root")) & may_be_similar())
-        found = settled(similar_pairs(pairs.select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b")).distinct(), sets))
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            roots = components(links)
-        if roots is not None:
-            for name in ("node", "centre"):
-                root, known = "root" if name == "node" else "centre_root", roots.select(F.col("node").alias("named"), F.col("root").alias("new_root"))
-                met = met.join(known, F.col(name) == F.col("named"), "left").withColumn(root, F.coalesce("new_root", root)).drop("named", "new_root")
-        several = (met.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("least"), F.count("*").alias("members"))
-                   .where("low != high").select(F.col("group").alias("of"), "least", "members"))
-        left = settled(met.join(several, F.col("group") == F.col("of")).drop("of"))
-        close = settled(similar_pairs(pairs_within(left.where(F.col("members") <= SMALL_GROUP)), sets))
-        if not close.isEmpty():
-            links = close if links is None else links.union(close)
-            roots = components(links)
-        idle = idle + 1 if found.isEmpty() and close.isEmpty() else 0
-        state = settled(parted(settled(left.where(F.col("members") > SMALL_GROUP)), sets))
-    return roots
+    pairs = settled(connecting_pairs(dealt(members, F.lit(1), SKETCHES_AT_ONCE)))
+    if pairs.isEmpty():
+        return None
+    links = settled(similar_pairs(pairs, docs))
+    return None if links.isEmpty() else components(links)
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -292,10 +275,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     met = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select(F.col("bucket").alias("of"))
     sketches = nodes.select(F.col("node").alias("sketched"), "size", "sketch")
     members = entries.join(met, F.col("bucket") == F.col("of"), "left_semi").distinct()
-    members = settled(members.join(sketches, F.col("node") == F.col("sketched")).drop("sketched").dropDuplicates(["bucket", "node"]))
-    wanted = members.select(F.col("node").alias("wanted")).distinct()
-    sets = settled(full_sets(texts.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")))
-    roots = link_nodes(members, sets)
+    members = members.join(sketches, F.col("node") == F.col("sketched")).drop("sketched").dropDuplicates(["bucket", "node"])
+    roots = link_nodes(settled(members.withColumnRenamed("bucket", "group")), texts)
     named = signed.join(nodes.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "node"),
                         (F.col("set_a") == F.col("a")) & (F.col("set_b") == F.col("b")) & F.col("doc_id").isNotNull(), "left")
     if roots is not None:

@@ -168,6 +168,13 @@ def test_large_group_of_short_near_copies_costs_few_comparisons(spark, monkeypat
     assert sum(compared) < 20 * len(texts)
 
 
+def test_similar_members_are_connected_by_one_pair_each(spark):
+    rows = [(0, 7, node, 100, [5] * 8) for node in range(300)] + [(0, 8, node, 100, [5] * 8) for node in (400, 401)] + [(0, 8, 402, 10, [5] * 8)]
+    members = spark.createDataFrame(rows, "task BIGINT, group BIGINT, node BIGINT, size BIGINT, sketch ARRAY<BIGINT>")
+    pairs = near_duplicates.connecting_pairs(members).collect()
+    assert sorted((r.b, r.a) for r in pairs) == [(0, node) for node in range(1, 300)] + [(400, 401)]
+
+
 def test_long_words_that_power_sums_confuse(spark):
     # words whose letters follow the parity of the ones in their position, and the opposite word
     word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
