@@ -168,6 +168,23 @@ def test_large_group_of_short_near_copies_costs_few_comparisons(spark, monkeypat
     assert sum(compared) < 20 * len(texts)
 
 
+def test_parts_of_a_large_group_all_meet(spark, monkeypatch):
+    # invented families of near copies of one text; the limits make every family too large for one task
+    monkeypatch.setattr(near_duplicates, "SKETCHES_AT_ONCE", 30)
+    monkeypatch.setattr(near_duplicates, "SHINGLES_AT_ONCE", 1_500)
+    pick = random.Random(8)
+    base, texts = [f"w{i}" for i in range(60)], []
+    for i in range(150):
+        copy = list(base)
+        for at in pick.sample(range(60), pick.randint(0, 4)):
+            copy[at] = f"edit{i // 2}-{at}"
+        texts.append(" ".join(copy))
+    got = near_duplicates.near_duplicate_components(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")).collect()
+    expected = components_by_hand(texts)
+    assert 1 < len(set(expected)) < len(texts)
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(expected))
+
+
 def test_similar_members_are_connected_by_one_pair_each(spark):
     rows = [(0, 7, node, 100, [5] * 8) for node in range(300)] + [(0, 8, node, 100, [5] * 8) for node in (400, 401)] + [(0, 8, 402, 10, [5] * 8)]
     members = spark.createDataFrame(rows, "task BIGINT, group BIGINT, node BIGINT, size BIGINT, sketch ARRAY<BIGINT>")
