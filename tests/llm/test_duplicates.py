@@ -185,6 +185,15 @@ def test_parts_of_a_large_group_all_meet(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(expected))
 
 
+def test_one_document_of_each_large_group_stays(spark, monkeypatch):
+    # invented copies that differ in their last word, in groups too large for one task
+    monkeypatch.setattr(near_duplicates, "SKETCHES_AT_ONCE", 10)
+    monkeypatch.setattr(near_duplicates, "SHINGLES_AT_ONCE", 500)
+    rows = [(i, " ".join(f"w{i % 3}-{k}" for k in range(50)) + f" end{i}") for i in range(90)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2]
+
+
 def test_similar_members_are_connected_by_one_pair_each(spark):
     rows = [(0, 7, node, 100, [5] * 8) for node in range(300)] + [(0, 8, node, 100, [5] * 8) for node in (400, 401)] + [(0, 8, 402, 10, [5] * 8)]
     members = spark.createDataFrame(rows, "task BIGINT, group BIGINT, node BIGINT, size BIGINT, sketch ARRAY<BIGINT>")

@@ -95,8 +95,9 @@ def test_restart_after_stop_gives_uninterrupted_result(spark, small, tmp_path):
     deadline = time.time() + 60
     while time.time() < deadline and not spark.sparkContext.statusTracker().getJobIdsForGroup(group):
         time.sleep(0.05)
-    spark.sparkContext.cancelJobGroup(group)
-    worker.join()
+    while worker.is_alive():  # a job may end just before it is cancelled; then the next one is
+        spark.sparkContext.cancelJobGroup(group)
+        worker.join(0.05)
     assert stopped and "cancelled" in " ".join(stopped).lower()
     silver.refresh_silver_tables(spark, area, root)
     con = duck(area)
