@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.llm.bpe import encode_and_restore
-from cadastra.llm.documents import read_documents, tokenizer_file
+from cadastra.llm.documents import read_documents, tokenizer_file, write_parquet
 from cadastra.llm.mixing import repeat_by_mixture
 from cadastra.llm.near_duplicates import drop_near_duplicates
 from cadastra.llm.quality import keep_good_documents
@@ -61,6 +61,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = lake_path(spark, "corpus", uuid.uuid4().hex)
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -8,8 +8,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from cadastra.llm import near_duplicates, substring_dedup, suffix_dedup
+from cadastra.llm import documents, near_duplicates, passages, substring_dedup, suffix_dedup
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -214,3 +215,20 @@ def test_chains_and_stars_join_whatever_the_centre(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(60, 50)]
     roots = near_duplicates.components(spark.createDataFrame(edges, "a BIGINT, b BIGINT")).collect()
     assert {r.node: r.root for r in roots} == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 50: 50, 60: 50}
+
+
+def test_short_messages_between_blocks_and_buckets_stay_small():
+    parts = (np.array([7, 8], np.uint32), np.array([1, 1], np.uint32), np.array([3, 4], np.int64), [b"ab", b"c"])
+    sent = passages.squeeze(parts)
+    assert len(sent) < 100
+    back = passages.unsqueeze(sent)
+    assert [p.tolist() for p in back[:3]] == [p.tolist() for p in parts[:3]] and back[3] == parts[3]
+    assert [p.dtype for p in back[:3]] == [p.dtype for p in parts[:3]]
+
+
+def test_shuffle_files_are_freed_after_a_table_is_written(spark, tmp_path, monkeypatch):
+    seen, real, before = [], DataFrameWriter.parquet, spark.conf.get(documents.FREE_SHUFFLES)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(documents.FREE_SHUFFLES)), real(self, path))[1])
+    documents.write_parquet(spark.range(50).repartition(3), str(tmp_path / "rows"))
+    assert documents.settled(spark.range(50).groupBy("id").count()).count() == 50
+    assert seen == ["true", "true"] and spark.conf.get(documents.FREE_SHUFFLES) == before
