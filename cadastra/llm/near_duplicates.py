@@ -44,11 +44,6 @@ BINS = 512
 BANDS = 32
 BAND = 4
 
-#: One bit of each bin makes a sketch.  A pair of similarity 0.75 differs in an eighth of the bits; pairs that differ in
-#: more than that and 5.5 standard deviations (in bits a root of the smaller set's size) need no comparison of full sets.
-SKETCH_LIMIT = 0.125
-SKETCH_SPREAD = 1.82
-
 #: What one task compares: so many sketches, or full sets of so many shingles in all (32 MB).
 SKETCHES_AT_ONCE = 20_000
 SHINGLES_AT_ONCE = 4_000_000
@@ -96,9 +91,16 @@ def band_keys(smallest: np.ndarray) -> np.ndarray:
     return keys
 
 
-def sketch(smallest: np.ndarray) -> np.ndarray:
-    """One bit of each bin, packed into longs."""
-    return np.packbits((mixed(smallest) & np.uint64(1)).astype(np.uint8), bitorder="little").view(np.int64)
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit of the smallest hash of each bin, 0 for an empty bin, packed into longs (``shingles`` is sorted).
+
+    Where two sketches differ, the smaller of the two hashes is in one set
+    only, so sets have at least as many shingles apart as sketches have bits.
+    """
+    bins, first = np.unique(shingles >> np.uint64(64 - BINS.bit_length() + 1), return_index=True)
+    bits = np.zeros(BINS, np.uint8)
+    bits[bins.astype(np.int64)] = mixed(shingles[first]) & np.uint64(1)
+    return np.packbits(bits, bitorder="little").view(np.int64)
 
 
 def set_signatures(docs: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def set_signatures(docs: DataFrame) -> DataFrame:
                 marks = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64)
                 signatures = [signature(s) if len(s) else None for s in sets]
                 bands = [None if s is None else band_keys(s).view(np.int64) for s in signatures]
-                sketches = [None if s is None else sketch(s) for s in signatures]
+                sketches = [sketch(s) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, len(texts)), pa.array([len(s) for s in sets], pa.int64()), pa.array(marks[:, 0]),
                      pa.array(marks[:, 1]), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
@@ -130,7 +132,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
                 rows, sets = pa.array([first + i for i in filled], pa.int64()), [sets[i] for i in filled]
                 yield pa.RecordBatch.from_arrays(
                     [batch["group"].take(rows), batch["doc_id"].take(rows), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([sketch(signature(s)) for s in sets], pa.list_(pa.int64())), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                     pa.array([sketch(s) for s in sets], pa.list_(pa.int64())), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                     ["group", "node", "size", "sketch", "shingles"])
 
     return docs.mapInArrow(run, "group BIGINT, node BIGINT, size BIGINT, sketch ARRAY<BIGINT>, shingles ARRAY<BIGINT>")
@@ -162,11 +164,11 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def may_be_similar(size: int, bits: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-    """Whether a set can be linked with each of others at all, by their sizes and sketches."""
+    """Whether a set can be linked with each of others at all, by their sizes and sketches; false only if it cannot."""
     smaller, larger = np.minimum(size, sizes), np.maximum(size, sizes)
-    differing = np.bitwise_count(sketches ^ bits).sum(axis=1, dtype=np.int64)
-    limit = SKETCH_LIMIT + SKETCH_SPREAD / np.sqrt(np.minimum(smaller, BINS))
-    return (100 * smaller >= SIMILAR * larger) & (differing <= BINS * limit)
+    apart = np.bitwise_count(sketches ^ bits).sum(axis=1, dtype=np.int64)
+    # with d shingles in one set only, the sets share (size + sizes - d) / 2 of (size + sizes + d) / 2
+    return (100 * smaller >= SIMILAR * larger) & ((100 + SIMILAR) * apart <= (100 - SIMILAR) * (size + sizes))
 
 
 def are_similar(one: np.ndarray, others: list[np.ndarray], marks: np.ndarray) -> np.ndarray:

@@ -217,6 +217,27 @@ def test_chains_and_stars_join_whatever_the_centre(spark):
     assert {r.node: r.root for r in roots} == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 50: 50, 60: 50}
 
 
+def hashes_in_bins(bins: range, offset: int, bit: int) -> list[int]:
+    """For each bin a hash near ``offset`` that gives the sketch this bit."""
+    shift = 64 - near_duplicates.BINS.bit_length() + 1
+    near = np.arange(offset, offset + 64, dtype=np.uint64)
+    return [next(int(v) for v in near + np.uint64(i << shift) if int(near_duplicates.mixed(np.array([v], np.uint64))[0]) & 1 == bit) for i in bins]
+
+
+def test_similar_sets_are_linked_however_their_sketches_differ(spark):
+    # two sets of similarity 0.75 whose every different shingle changes a bit of the sketch
+    lowest, next_ones = hashes_in_bins(range(512), 1_000, 0), hashes_in_bins(range(188), 2_000, 1)
+    one = np.unique(np.array(lowest + next_ones, np.uint64))
+    other = np.unique(np.array(lowest[100:] + next_ones + hashes_in_bins(range(100, 200), 0, 1), np.uint64))
+    assert len(one) == len(other) == 700 and len(np.intersect1d(one, other)) == 600
+    sketches = [near_duplicates.sketch(s) for s in (one, other)]
+    assert int(np.bitwise_count((sketches[0] ^ sketches[1]).view(np.uint64)).sum()) == 200
+    rows = [(0, 1, node, len(s), bits.tolist(), s.view(np.int64).tolist()) for node, s, bits in zip((5, 6), (one, other), sketches)]
+    schema = "task BIGINT, group BIGINT, node BIGINT, size BIGINT, sketch ARRAY<BIGINT>"
+    for members in (spark.createDataFrame(rows, schema + ", shingles ARRAY<BIGINT>"), spark.createDataFrame([r[:5] for r in rows], schema)):
+        assert [tuple(r) for r in near_duplicates.connecting_pairs(members).collect()] == [(6, 5)]
+
+
 def test_short_messages_between_blocks_and_buckets_stay_small():
     parts = (np.array([7, 8], np.uint32), np.array([1, 1], np.uint32), np.array([3, 4], np.int64), [b"ab", b"c"])
     sent = passages.squeeze(parts)
