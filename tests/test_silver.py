@@ -165,3 +165,19 @@ def test_command_line_runs_a_job(spark, small, tmp_path, capsys):
     con = duck(small)
     from cadastra.plans import prices
     assert_same_bag(spark.read.parquet(str(out)), con.sql(prices.PRICE_M2_BY_DISTRICT_YEAR_SQL).fetchall())
+
+
+def test_lines_of_a_landed_file_are_spread_before_copies_collapse(spark, small, tmp_path, monkeypatch):
+    plans, real = {}, silver.write_table
+    keep = lambda table, path, fmt: (plans.update({path.rsplit("/", 1)[1]: table._jdf.queryExecution().optimizedPlan().toString()}), real(table, path, fmt))[1]
+    monkeypatch.setattr(silver, "write_table", keep)
+    spark.read.parquet(f"{small}/mutations.parquet").coalesce(1).write.option("header", True).csv(f"{tmp_path}/lines")
+    homes = spark.read.parquet(f"{small}/logements_finances.parquet").withColumnsRenamed(
+        {"arrondissement": silver.RAW_HOUSING[0], "nombre_total_logements_finances": silver.RAW_HOUSING[1]})
+    homes.coalesce(1).write.options(header=True, sep=";", escape='"').csv(f"{tmp_path}/homes")
+    files = {"transactions": [f"{tmp_path}/lines"], "social_housing": [f"{tmp_path}/homes"]}
+    got = {r.dataset: r.status for r in silver.clean_landed_files(spark, files, f"{tmp_path}/silver").collect()}
+    assert (got["transactions"], got["social_housing"]) == ("ok", "ok")
+    for dataset in files:  # plans read from the result down to the files
+        collapse, spread = plans[dataset].rindex("Aggregate"), plans[dataset].rindex("RepartitionByExpression")
+        assert collapse < spread < plans[dataset].rindex("Relation")
