@@ -253,3 +253,11 @@ def test_shuffle_files_are_freed_after_a_table_is_written(spark, tmp_path, monke
     documents.write_parquet(spark.range(50).repartition(3), str(tmp_path / "rows"))
     assert documents.settled(spark.range(50).groupBy("id").count()).count() == 50
     assert seen == ["true", "true"] and spark.conf.get(documents.FREE_SHUFFLES) == before
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    sets = [s for s in near_duplicates.shingle_sets([(text or "").encode() for _, text in invented_texts()]) if len(s)]
+    sketches = [near_duplicates.sketch(s).view(np.uint64) for s in sets]
+    for one, bits in zip(sets, sketches):
+        for other, others in zip(sets, sketches):
+            assert np.bitwise_count(bits ^ others).sum() <= len(np.setxor1d(one, other))
