@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm.documents import read_documents, settled, shuffle_partitions
@@ -38,11 +38,11 @@ SHINGLE = 5
 #: Linked from this similarity on, in hundredths.
 SIMILAR = 75
 
-#: Bins of a signature, and the bands made of its first bins: 32 bands of 4.  Two documents of similarity 0.75 miss
-#: each other in every band once in 190,000 cases.
+#: Bins of a signature, and the bins of a band.  Every bin is in one of the 128 bands: two documents of similarity 0.75
+#: differ in all of them about once in 10**21 cases, and those of a few words, whose shingles may share a bin, in 10**8.
 BINS = 512
-BANDS = 32
 BAND = 4
+BANDS = BINS // BAND
 
 #: What one task compares: so many sketches, or full sets of so many shingles in all (32 MB).
 SKETCHES_AT_ONCE = 20_000
@@ -51,8 +51,6 @@ SHINGLES_AT_ONCE = 4_000_000
 _BORROW = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
 _BAND_SALT = mixed(np.arange(1, BANDS + 1, dtype=np.uint64))
 
-_BANDED = np.arange(BANDS * BAND) * (BINS // (BANDS * BAND))
-
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a text of fewer words is one shingle, a text without words none."""
@@ -84,7 +82,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def band_keys(smallest: np.ndarray) -> np.ndarray:
-    bands = smallest[_BANDED].reshape(BANDS, BAND)
+    bands = smallest.reshape(BANDS, BAND)
     keys = _BAND_SALT.copy()
     for column in range(BAND):
         keys = mixed(keys + bands[:, column])
@@ -245,11 +243,22 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return connecting_pairs(dealt(sets, F.col("size"), SHINGLES_AT_ONCE))
 
 
+def bucket_members(nodes: DataFrame) -> DataFrame:
+    """group, node, size, sketch: every set of each bucket that has at least two.
+
+    A set is known by its own hash, not by its node: a document with several
+    texts has a sketch for each of them.
+    """
+    entries = nodes.select(F.explode("bands").alias("group"), F.col("set_a").alias("member"))
+    bucket = Window.partitionBy("group").orderBy("member")
+    met = entries.withColumn("near", F.coalesce(F.lag("member").over(bucket), F.lead("member").over(bucket))).where("near IS NOT NULL")
+    return met.join(nodes.select("set_a", "node", "size", "sketch"), F.col("member") == F.col("set_a")).select("group", "node", "size", "sketch")
+
+
 def link_nodes(members: DataFrame, docs: DataFrame) -> DataFrame | None:
     """Components of the nodes that share a bucket: node, root; None if no two are linked.
 
-    ``members`` is a written table with a row (group, node, size, sketch) for
-    every node of a bucket with at least two; ``docs`` has the texts.
+    ``members`` is a written table of ``bucket_members``; ``docs`` has the texts.
     """
     pairs = settled(connecting_pairs(dealt(members, F.lit(1), SKETCHES_AT_ONCE)))
     if pairs.isEmpty():
@@ -273,12 +282,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     nodes = (signed.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_a", "set_b")
              .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
     nodes = settled(nodes)
-    entries = nodes.select(F.explode("bands").alias("bucket"), "node")
-    met = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select(F.col("bucket").alias("of"))
-    sketches = nodes.select(F.col("node").alias("sketched"), "size", "sketch")
-    members = entries.join(met, F.col("bucket") == F.col("of"), "left_semi").distinct()
-    members = members.join(sketches, F.col("node") == F.col("sketched")).drop("sketched").dropDuplicates(["bucket", "node"])
-    roots = link_nodes(settled(members.withColumnRenamed("bucket", "group")), texts)
+    roots = link_nodes(settled(bucket_members(nodes)), texts)
     named = signed.join(nodes.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "node"),
                         (F.col("set_a") == F.col("a")) & (F.col("set_b") == F.col("b")) & F.col("doc_id").isNotNull(), "left")
     if roots is not None:

@@ -261,3 +261,24 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
     for one, bits in zip(sets, sketches):
         for other, others in zip(sets, sketches):
             assert np.bitwise_count(bits ^ others).sum() <= len(np.setxor1d(one, other))
+
+
+def test_short_similar_texts_share_a_band(spark):
+    # invented texts of 8 and 7 words: 3 of 4 shingles are equal, and few bins of their signatures
+    rows = []
+    for i in (20807, 26417, 71149, 112136, 114861, 170106, 252629, 337200, 624419, 640177, 667170, 687966):
+        words = [f"w{i}-{k}" for k in range(8)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:7]))]
+    got = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
+def test_each_text_of_a_repeated_id_finds_its_near_copies(spark):
+    # invented documents of three texts of different length under one id, and a near copy of each text under an id of its own
+    rows = []
+    for i in range(0, 400, 10):
+        for k, length in enumerate((30, 80, 200)):
+            text = " ".join(f"w{i}-{k}-{at}" for at in range(length))
+            rows += [(i, text), (i + 1 + k, text + " end")]
+    got = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 10 for i, _ in rows}
